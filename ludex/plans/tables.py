@@ -129,7 +129,7 @@ class TableStore:
             col = row["col_name"]
             if col == "Comment":
                 out[""] = row["data_type"]
-        for field in self.spark.catalog.listColumns(name, self.database):
+        for field in self.spark.catalog.listColumns(self.qualified(name)):
             out[field.name] = field.description
         return out
 
