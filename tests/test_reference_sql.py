@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck_views
-from ludex.plans import summaries
+from ludex.plans import popularity, summaries
 from ludex.sources import Catalog
 
 SUMMARY_QUERIES = [
@@ -16,8 +16,13 @@ SUMMARY_QUERIES = [
     "upcoming_release_calendar", "top_rated_per_genre", "rating_percentile_in_year",
     "monthly_new_games_cumulative", "genre_cooccurrence", "rating_histogram",
 ]
-CASES = [(name, getattr(summaries, f"{name}_of"), getattr(summaries, f"{name.upper()}_SQL"))
-         for name in SUMMARY_QUERIES]
+POPULARITY_QUERIES = [
+    "popularity_latest_per_key", "popularity_change_between_loads", "popularity_daily_series",
+    "popularity_source_coverage", "popularity_code_check", "popularity_rank_per_type",
+]
+CASES = [(name, getattr(module, f"{name}_of"), getattr(module, f"{name.upper()}_SQL"))
+         for module, names in [(summaries, SUMMARY_QUERIES), (popularity, POPULARITY_QUERIES)]
+         for name in names]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
