@@ -84,3 +84,24 @@ def with_ranks(df: DataFrame, keys: Sequence[str], value: str, descending: bool
                F.col("lower_rows") / (F.col("group_rows") - 1)).otherwise(F.lit(0.0))
         .alias("percent_rank"),
         "group_rows")
+
+
+def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
+                    salts: int = 32, salt_by: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of each group in ``order`` (ties broken by the
+    order's later columns), with ``row_number`` 1..n.
+
+    Rows are first cut to ``n`` per (group, salt) and only the survivors are
+    ranked per group, so a group of any size is sorted in pieces of about
+    size / ``salts`` plus a final ``salts * n`` rows.  ``salt_by`` names the
+    columns hashed into the salt (all columns by default).
+    """
+    keys = list(keys)
+    salt_cols = [F.col(c) for c in (salt_by or df.columns)]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
+    first = Window.partitionBy(*keys, "_salt").orderBy(*order)
+    survivors = (salted.withColumn("_rn", F.row_number().over(first))
+                 .where(F.col("_rn") <= n).drop("_rn", "_salt"))
+    final = Window.partitionBy(*keys).orderBy(*order)
+    return (survivors.withColumn("row_number", F.row_number().over(final))
+            .where(F.col("row_number") <= n))
