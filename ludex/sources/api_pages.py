@@ -81,15 +81,15 @@ def record_keys(records: DataFrame) -> list[str]:
 
 
 def typed_records(records: DataFrame, schema: StructType | str,
-                  extra_keys: Sequence[str] = ()) -> DataFrame:
+                  extra_keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Records typed by ``schema`` (a struct or DDL text); ``extra_keys``
-    become text columns."""
+    become text columns; ``keep`` names columns of ``records`` kept in front."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     known = {f.name for f in schema.fields}
     full = StructType(list(schema.fields) + [StructField(k, StringType(), True)
                                              for k in extra_keys if k not in known])
-    return records.select(F.from_json("record", full).alias("r")).select("r.*")
+    return records.select(*keep, F.from_json("record", full).alias("r")).select(*keep, "r.*")
 
 
 def game_records_of(responses: DataFrame, load_id: str = FETCH_LOAD_ID,
