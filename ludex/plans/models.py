@@ -159,11 +159,13 @@ def _label_lists(cat: Catalog, genres: bool = True, platforms: bool = True):
 
 
 def genre_names_of(cat: Catalog) -> DataFrame:
+    cat.prefetch(GAMES, GENRES)
     return resolve_labels(cat.newest(GAMES), "id", _label_lists(cat, platforms=False),
                           key_alias="game_id")
 
 
 def platform_names_of(cat: Catalog) -> DataFrame:
+    cat.prefetch(GAMES, PLATFORMS)
     return resolve_labels(cat.newest(GAMES), "id", _label_lists(cat, genres=False),
                           key_alias="game_id")
 
@@ -178,6 +180,7 @@ def games_dashboard_of(cat: Catalog, cover_prefix: str = COVER_URL_PREFIX,
     are aggregated per game before they are joined, each side is already
     partitioned by game id, and the final DISTINCT reuses that partitioning.
     """
+    cat.prefetch(GAMES, POPULARITY, GENRES, PLATFORMS, GAME_TYPES, GAME_STATUSES)
     games = cat.newest(GAMES)
     types = cat.lookup(GAME_TYPES).select(F.col("id").alias("_type_id"),
                                           F.col("type").alias("game_type_name"))

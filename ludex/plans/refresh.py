@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ludex.functions import parse_json_struct
 from ludex.operators import Check, check_violations
 from ludex.plans import models
-from ludex.plans.tables import TableStore, store_for
+from ludex.plans.tables import TableStore, run_concurrently, store_for
 from ludex.session import run_folder
 from ludex.sources import api_pages
 from ludex.sources.catalog import GAMES, LANDED_TABLES, LOAD_ID, Catalog, load_number
@@ -99,14 +99,14 @@ def load_source_tables_into(store: TableStore, cat: Catalog,
     Tables with no finished load are skipped and reported, and their stored
     table is left as it was.  A write error propagates.
     """
-    report = []
-    for table, load in chosen.items():
-        if load.load_id is None:
-            report.append({"table_name": table, "load_id": None, "status": "skipped"})
-            continue
-        store.overwrite(table, parse_source(table, read_chosen(cat, load)))
-        report.append({"table_name": table, "load_id": load.load_id, "status": "loaded"})
-    return report
+    tasks = {table: (lambda t=table, c=load: store.overwrite(
+                 t, parse_source(t, read_chosen(cat, c))))
+             for table, load in chosen.items() if load.load_id is not None}
+    cat.prefetch(*[t for t, c in chosen.items() if c.load_id is not None and c.folder is None])
+    run_concurrently(tasks)
+    return [{"table_name": table, "load_id": load.load_id,
+             "status": "loaded" if load.load_id is not None else "skipped"}
+            for table, load in chosen.items()]
 
 
 def load_source_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -127,24 +127,29 @@ def land_fetch(responses: DataFrame, landing: str, load_id: str) -> dict[str, st
     objects and arrays stay JSON text; keys the declared schema lacks become
     new text columns.  Returns the folder of each landed resource.
     """
-    folders = {}
     recs = api_pages.page_records(api_pages.counted_responses(responses))
     recs.persist()
     try:
+        # Resources and their record keys: bounded by the API's fields.
+        keys: dict[str, set] = {}
+        for row in (recs.select("resource", F.explode(F.json_object_keys("record")).alias("k"))
+                    .distinct().collect()):
+            keys.setdefault(row["resource"], set()).add(row["k"])
         resources = sorted(r["resource"] for r in recs.select("resource").distinct().collect())
-        for resource in resources:
+
+        def land(resource: str) -> str:
             mine = recs.where(F.col("resource") == resource)
             schema = (api_pages.GAME_RECORD_SCHEMA if resource == api_pages.GAMES_RESOURCE
                       else api_pages.LOOKUP_RECORD_SCHEMAS.get(resource, "id BIGINT"))
-            extra = api_pages.record_keys(mine)
-            typed = api_pages.typed_records(mine, schema, extra).withColumn(
-                LOAD_ID, F.lit(load_id))
+            typed = api_pages.typed_records(mine, schema, sorted(keys.get(resource, ()))) \
+                .withColumn(LOAD_ID, F.lit(load_id))
             folder = posixpath.join(landing, resource, load_id)
             typed.write.mode("errorifexists").parquet(folder)
-            folders[resource] = folder
+            return folder
+
+        return run_concurrently({r: (lambda r=r: land(r)) for r in resources})
     finally:
         recs.unpersist()
-    return folders
 
 
 def landed_listing(spark: SparkSession, folders: Mapping[str, str], load_id: str) -> DataFrame:
@@ -206,9 +211,10 @@ def refresh_catalog(spark: SparkSession, root: str,
         "store_popularity": models.store_popularity_of(sources),
         "games_dashboard": models.games_dashboard_of(sources),
     }
-    stored = {name: store.overwrite(name, df, models.MODEL_DESCRIPTIONS[name],
-                                    models.COLUMN_DESCRIPTIONS[name])
-              for name, df in built.items()}
+    stored = run_concurrently({
+        name: (lambda name=name, df=df: store.overwrite(
+            name, df, models.MODEL_DESCRIPTIONS[name], models.COLUMN_DESCRIPTIONS[name]))
+        for name, df in built.items()})
     if store.location == store_for(spark, root).location:
         serving.CACHE.invalidate(root)
     checks = model_data_checks_of(stored).collect()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 import re
 import time
 import uuid
@@ -143,3 +144,25 @@ def store_for(spark: SparkSession, root: str) -> TableStore:
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
     location = posixpath.join(shared_dir(spark), "ludex", "warehouse", digest)
     return TableStore(spark, location, f"ludex_{digest}")
+
+
+def run_concurrently(tasks: Mapping[str, callable], workers: int = 4) -> dict:
+    """Run independent Spark actions from a few threads at once.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent writes (one per table) overlap instead of queueing.
+    The first error is raised after all tasks have finished.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        results, errors = {}, []
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return results

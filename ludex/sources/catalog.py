@@ -111,19 +111,34 @@ class Catalog:
         """The table's loads in ascending numeric order (non-numeric ids are
         left out)."""
         if name not in self._loads:
-            rows = (self.table(name).groupBy(LOAD_ID).count().collect())
-            grouped: dict[Decimal, list] = {}
-            for row in rows:
-                number = load_number(row[LOAD_ID])
-                if number is None:
-                    continue
-                grouped.setdefault(number, []).append(row)
-            self._loads[name] = [
-                Load(number, tuple(sorted(r[LOAD_ID] for r in group)),
+            self.prefetch(name)
+        if name not in self._loads:
+            raise KeyError(f"table {name!r} was not given and the catalog has no folder")
+        return self._loads[name]
+
+    def prefetch(self, *names: str) -> Catalog:
+        """List the loads of several tables in one job: their grouped counts
+        are stacked, so the scans run side by side and share one shuffle."""
+        todo = [n for n in dict.fromkeys(names) if n not in self._loads and self.has(n)]
+        if not todo:
+            return self
+        counted = None
+        for n in todo:
+            part = (self.table(n).groupBy(F.col(LOAD_ID).alias("load_id")).count()
+                    .withColumn("table_name", F.lit(n)))
+            counted = part if counted is None else counted.unionByName(part)
+        grouped: dict[str, dict[Decimal, list]] = {n: {} for n in todo}
+        for row in counted.collect():
+            number = load_number(row["load_id"])
+            if number is not None:
+                grouped[row["table_name"]].setdefault(number, []).append(row)
+        for n in todo:
+            self._loads[n] = [
+                Load(number, tuple(sorted(r["load_id"] for r in group)),
                      sum(r["count"] for r in group))
-                for number, group in sorted(grouped.items())
+                for number, group in sorted(grouped[n].items())
             ]
-        return self._loads[name]
+        return self
 
     def newest_load(self, name: str) -> Load | None:
         loads = self.loads(name)
