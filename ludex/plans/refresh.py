@@ -261,3 +261,27 @@ def export_dashboard_by_year(spark: SparkSession, root: str,
     back = spark.read.schema(out.schema).parquet(target)
     return back.select("id", "name", "first_release_date",
                        F.col("release_year").cast("int").alias("release_year"))
+
+
+def _model_checks_sql() -> str:
+    d = f"({models.GAMES_DASHBOARD_SQL})"
+    site = f"({models.SITE_POPULARITY_SQL})"
+    store = f"({models.STORE_POPULARITY_SQL})"
+
+    def nn(model, src, col):
+        return (f"SELECT '{model}' AS model, '{col}' AS column_name, 'not_null' AS check_name, "
+                f"count(*) FILTER (WHERE {col} IS NULL) AS violations FROM {src} AS t")
+
+    def uq(model, src, col):
+        return (f"SELECT '{model}', '{col}', 'unique', count(*) FROM "
+                f"(SELECT {col} FROM {src} AS t WHERE {col} IS NOT NULL GROUP BY {col} "
+                f"HAVING count(*) > 1) AS r")
+    parts = [nn("games_dashboard", d, "id"), nn("games_dashboard", d, "name"),
+             uq("games_dashboard", d, "id"), nn("site_popularity", site, "game_id"),
+             uq("site_popularity", site, "game_id"), nn("store_popularity", store, "game_id"),
+             uq("store_popularity", store, "game_id")]
+    return ("SELECT model, column_name, check_name, violations, violations = 0 AS passed FROM ("
+            + " UNION ALL ".join(parts) + ") AS c")
+
+
+MODEL_DATA_CHECKS_SQL = _model_checks_sql()

@@ -234,3 +234,76 @@ def store_popularity_ranking(spark: SparkSession, root: str,
                              score: str = "store_24h_peak_players_score",
                              k: int = 100) -> DataFrame:
     return store_popularity_ranking_of(stored_dashboard(spark, root), score, k)
+
+
+# -- reference SQL (DuckDB) over views named after the landed tables -----------------
+def _serving_sql() -> str:
+    from ludex.plans.models import GAMES_DASHBOARD_SQL
+    return (f"SELECT {', '.join(SERVING_COLUMNS)} FROM ({GAMES_DASHBOARD_SQL}) AS dashboard")
+
+
+def _ties_sql(first: str) -> str:
+    rest = [c for c in SERVING_COLUMNS if c not in (first, "id")]
+    return ", ".join(["id ASC NULLS FIRST", *[f"{c} ASC NULLS FIRST" for c in rest]])
+
+
+CACHED_SERVING_FRAME_SQL = _serving_sql()
+
+POPULAR_GAMES_SQL = f"""
+SELECT * FROM ({CACHED_SERVING_FRAME_SQL}) AS s
+WHERE regexp_matches(lower(name), '') AND rating BETWEEN 0 AND 100 AND rating_count >= 0
+ORDER BY rating_count DESC, {_ties_sql('rating_count')}
+LIMIT 20
+"""
+
+UPCOMING_RELEASES_SQL = f"""
+SELECT * FROM ({CACHED_SERVING_FRAME_SQL}) AS s
+WHERE first_release_date > DATE '2026-03-03' AND regexp_matches(lower(name), '')
+  AND hypes >= 0
+ORDER BY first_release_date ASC, {_ties_sql('first_release_date')}
+LIMIT 20
+"""
+
+CATALOG_SUMMARY_SQL = f"""
+SELECT strftime(max(load_timestamp), '%Y-%m-%d %H:%M UTC') AS last_update,
+  count(id) AS games, CAST(coalesce(sum(rating_count), 0) AS BIGINT) AS ratings,
+  max(hypes) FILTER (WHERE first_release_date > DATE '2026-03-03') AS max_upcoming_hypes
+FROM ({CACHED_SERVING_FRAME_SQL}) AS s
+"""
+
+RESULT_PAGE_COUNT_SQL = f"""
+WITH s AS ({CACHED_SERVING_FRAME_SQL}),
+c AS (
+  SELECT 'popular' AS view, count(*) FILTER (WHERE regexp_matches(lower(name), '')
+           AND rating BETWEEN 0 AND 100 AND rating_count >= 0) AS matches FROM s
+  UNION ALL
+  SELECT 'upcoming', count(*) FILTER (WHERE first_release_date > DATE '2026-03-03'
+           AND regexp_matches(lower(name), '') AND hypes >= 0) FROM s)
+SELECT view, matches, CAST(greatest(1, ceil(matches / 20)) AS BIGINT) AS pages FROM c
+"""
+
+GAME_CARD_LABELS_SQL = f"""
+SELECT id, strftime(first_release_date, '%b %d, %Y') AS release_label,
+  printf('%.1f', rating) AS rating_label,
+  strftime(load_timestamp, '%Y-%m-%d %H:%M UTC') AS update_label
+FROM ({CACHED_SERVING_FRAME_SQL}) AS s
+"""
+
+SEARCH_TITLES_LITERAL_SQL = f"""
+SELECT id, name FROM ({CACHED_SERVING_FRAME_SQL}) AS s
+WHERE name IS NOT NULL AND contains(lower(name), lower(''))
+"""
+
+
+def _ranking_sql() -> str:
+    from ludex.plans.models import GAMES_DASHBOARD_SQL
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, id ASC, name ASC NULLS LAST) AS INTEGER) AS rank,
+  id, name, score
+FROM (SELECT id, name, store_24h_peak_players_score AS score FROM ({GAMES_DASHBOARD_SQL}) AS d
+      WHERE store_24h_peak_players_score IS NOT NULL) AS s
+QUALIFY rank <= 100
+"""
+
+
+STORE_POPULARITY_RANKING_SQL = _ranking_sql()

@@ -393,3 +393,15 @@ SELECT game_type, CAST(CASE WHEN rating >= 100 THEN 90 WHEN rating < 0 THEN 0
   count(*) AS games
 FROM cur WHERE rating IS NOT NULL GROUP BY 1, 2
 """
+
+
+def _dashboard_sql() -> str:
+    from ludex.plans.models import GAMES_DASHBOARD_SQL
+    return GAMES_DASHBOARD_SQL
+
+
+STATUS_TYPE_BREAKDOWN_SQL = f"""
+SELECT game_type_name, game_status_name, count(*) AS rows, count(rating) AS rated,
+  count(*) FILTER (WHERE first_release_date > DATE '2026-03-03') AS upcoming
+FROM ({_dashboard_sql()}) AS d GROUP BY 1, 2
+"""

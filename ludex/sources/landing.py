@@ -137,3 +137,54 @@ def unfinished_load_cleanup(spark: SparkSession, root: str) -> DataFrame:
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return load_report_of(cat.table(LISTING), landed_row_counts(cat))
+
+
+# -- reference SQL (DuckDB) over views named after the landed tables -----------------
+_STATUS_SQL = """
+SELECT table_name, load_id,
+  count(*) FILTER (WHERE file_name <> '_SUCCESS') AS data_files,
+  coalesce(sum(size_bytes) FILTER (WHERE file_name <> '_SUCCESS'), 0) AS data_bytes,
+  bool_or(file_name = '_SUCCESS') AS finished,
+  max(updated_at) FILTER (WHERE file_name <> '_SUCCESS') AS last_updated_at,
+  TRY_CAST(load_id AS DECIMAL(38,18)) AS k
+FROM landed_files GROUP BY table_name, load_id
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH s AS ({_STATUS_SQL}),
+t AS (SELECT table_name,
+        arg_max(load_id, (k, load_id)) FILTER (WHERE finished AND k IS NOT NULL) AS chosen_load_id,
+        arg_max(load_id, (k, load_id)) FILTER (WHERE k IS NOT NULL) AS newest_listed_load_id
+      FROM s GROUP BY table_name)
+SELECT t.table_name, t.chosen_load_id, coalesce(s.data_files, 0) AS files,
+  coalesce(s.data_bytes, 0) AS bytes, t.newest_listed_load_id,
+  t.chosen_load_id IS NULL OR TRY_CAST(t.chosen_load_id AS DECIMAL(38,18)) <
+    (SELECT max(TRY_CAST(chosen_load_id AS DECIMAL(38,18))) FROM t) AS stale
+FROM t LEFT JOIN s ON s.table_name = t.table_name AND s.load_id = t.chosen_load_id
+"""
+
+LATEST_FILE_PER_TABLE_SQL = """
+SELECT t.table_name, f.path, f.load_id, f.updated_at
+FROM (SELECT DISTINCT table_name FROM landed_files) AS t
+LEFT JOIN (SELECT table_name, arg_max(path, (updated_at, path)) AS best FROM landed_files
+           WHERE file_name <> '_SUCCESS' GROUP BY table_name) AS b ON b.table_name = t.table_name
+LEFT JOIN landed_files AS f ON f.path = b.best
+"""
+
+UNFINISHED_LOAD_CLEANUP_SQL = f"""
+WITH s AS ({_STATUS_SQL}),
+newest AS (SELECT table_name, max(k) AS k FROM s WHERE finished GROUP BY table_name)
+SELECT f.path, f.table_name, f.load_id, f.size_bytes,
+  coalesce(TRY_CAST(f.load_id AS DECIMAL(38,18)) < n.k, false) AS newer_finished
+FROM landed_files f JOIN s ON s.table_name = f.table_name AND s.load_id = f.load_id
+LEFT JOIN newest n ON n.table_name = f.table_name
+WHERE NOT s.finished
+"""
+
+LOAD_REPORT_SQL = f"""
+WITH s AS ({_STATUS_SQL}),
+rows AS ({' UNION ALL '.join(f"SELECT '{t}' AS table_name, _dlt_load_id AS load_id, count(*) AS n FROM {t} GROUP BY 2" for t in LANDED_TABLES)})
+SELECT s.table_name, s.load_id, s.data_files, s.data_bytes, s.finished, s.last_updated_at,
+  coalesce(rows.n, 0) AS landed_rows
+FROM s LEFT JOIN rows ON rows.table_name = s.table_name AND rows.load_id = s.load_id
+"""

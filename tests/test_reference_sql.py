@@ -30,3 +30,36 @@ CASES = [(name, getattr(module, f"{name}_of"), getattr(module, f"{name.upper()}_
 def test_matches_reference_sql(spark, folder, name, build, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(build(Catalog(spark, root)), duck_views(root).execute(sql).df())
+
+
+def _landing_and_screen_cases():
+    from ludex.plans import refresh, serving
+    from ludex.sources import landing
+    return [
+        ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
+        ("latest_file_per_table", landing.latest_file_per_table,
+         landing.LATEST_FILE_PER_TABLE_SQL),
+        ("unfinished_load_cleanup", landing.unfinished_load_cleanup,
+         landing.UNFINISHED_LOAD_CLEANUP_SQL),
+        ("load_report", landing.load_report, landing.LOAD_REPORT_SQL),
+        ("popular_games", serving.popular_games, serving.POPULAR_GAMES_SQL),
+        ("upcoming_releases", serving.upcoming_releases, serving.UPCOMING_RELEASES_SQL),
+        ("catalog_summary", serving.catalog_summary, serving.CATALOG_SUMMARY_SQL),
+        ("result_page_count", serving.result_page_count, serving.RESULT_PAGE_COUNT_SQL),
+        ("game_card_labels", serving.game_card_labels, serving.GAME_CARD_LABELS_SQL),
+        ("store_popularity_ranking", serving.store_popularity_ranking,
+         serving.STORE_POPULARITY_RANKING_SQL),
+        ("status_type_breakdown", summaries.status_type_breakdown,
+         summaries.STATUS_TYPE_BREAKDOWN_SQL),
+        ("model_data_checks", refresh.model_data_checks, refresh.MODEL_DATA_CHECKS_SQL),
+    ]
+
+
+FOLDER_CASES = _landing_and_screen_cases()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", FOLDER_CASES, ids=[c[0] for c in FOLDER_CASES])
+def test_folder_query_matches_reference_sql(spark, folder, name, query, sql):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(query(spark, root), duck_views(root).execute(sql).df())
