@@ -240,9 +240,17 @@ def platform_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def games_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild, describe and store the dashboard; return the stored table."""
+    """Rebuild, describe and store the dashboard; return the stored table.
+
+    The screens' cached frame of this catalog is dropped, so their next read
+    sees the rebuilt table.
+    """
+    from ludex.plans import serving
+
     cat = Catalog(spark, root)
-    return _store_model(store_for(spark, root), "games_dashboard", games_dashboard_of(cat))
+    stored = _store_model(store_for(spark, root), "games_dashboard", games_dashboard_of(cat))
+    serving.CACHE.invalidate(root)
+    return stored
 
 
 def stored_dashboard(spark: SparkSession, root: str) -> DataFrame:

@@ -152,6 +152,16 @@ def land_fetch(responses: DataFrame, landing: str, load_id: str) -> dict[str, st
         recs.unpersist()
 
 
+def finished_markers(spark: SparkSession, folders: Mapping[str, str], load_id: str) -> DataFrame:
+    """A ``_SUCCESS`` listing entry for each freshly landed folder: its write
+    committed, so the load is finished.  One small row per table."""
+    rows = [(f"{folder.rstrip('/')}/{SUCCESS_FILE}", table, load_id, SUCCESS_FILE, 0)
+            for table, folder in folders.items()]
+    return (spark.createDataFrame(rows, "path STRING, table_name STRING, load_id STRING, "
+                                        "file_name STRING, size_bytes BIGINT")
+            .withColumn("updated_at", F.current_timestamp()))
+
+
 def landed_listing(spark: SparkSession, folders: Mapping[str, str], load_id: str) -> DataFrame:
     """Listing rows for freshly landed folders: their data files and a
     ``_SUCCESS`` entry each (the writes above committed)."""
@@ -194,7 +204,8 @@ def refresh_catalog(spark: SparkSession, root: str,
                            "ludex_refresh_" + posixpath.basename(work))
     folders = land_fetch(cat.table(api_pages.RESPONSES), posixpath.join(work, "landing"),
                          load_id)
-    listing = cat.table(LISTING).unionByName(landed_listing(spark, folders, load_id))
+    listing = cat.table(LISTING).unionByName(finished_markers(spark, folders, load_id),
+                                             allowMissingColumns=True)
     chosen_ids = choose_loads(listing)
     chosen = {t: ChosenLoad(t, lid, folders.get(t) if lid == load_id else None)
               for t, lid in chosen_ids.items()}

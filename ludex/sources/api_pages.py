@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ludex.operators import representative_rows
 from ludex.sources.catalog import Catalog
 
 RESPONSES = "api_responses"
@@ -57,14 +56,20 @@ JSON_KINDS = ("array", "boolean", "integer", "null", "number", "object", "string
 
 
 def counted_responses(responses: DataFrame, resources: Sequence[str] | None = None) -> DataFrame:
-    """Per (resource, request_offset), the 200 response fetched last."""
+    """Per (resource, request_offset), the 200 response fetched last.
+
+    The winner of each offset is chosen on (fetched_at, request_id) alone and
+    the responses are then kept by their unique request id, so page bodies
+    never travel through the aggregation.
+    """
     ok = responses.where(F.col("http_status") == 200)
     if resources is not None:
         ok = ok.where(F.col("resource").isin(list(resources)))
-    return representative_rows(ok, ["resource", "request_offset"],
-                               ["fetched_at", "request_id"],
-                               ["resource", "request_offset", "fetched_at", "request_id",
-                                "body"])
+    winners = (ok.groupBy("resource", "request_offset")
+               .agg(F.max(F.struct("fetched_at", "request_id")).alias("_w"))
+               .select(F.col("_w.request_id").alias("request_id")))
+    return (ok.join(winners, "request_id", "left_semi")
+            .select("resource", "request_offset", "fetched_at", "request_id", "body"))
 
 
 def page_records(pages: DataFrame, keep: Sequence[str] = ("resource",)) -> DataFrame:
