@@ -38,7 +38,7 @@ def exploded_ids(df: DataFrame, key: str, ids_column: str,
 
 def resolve_labels(df: DataFrame, key: str, lists: Sequence[LabelList],
                    key_alias: str | None = None,
-                   separator: str = ", ") -> DataFrame:
+                   separator: str = ", ", broadcast_lookups: bool = False) -> DataFrame:
     """Label text per key for one or more id lists, in one aggregation.
 
     Every row of ``df`` contributes each array element with its position;
@@ -52,7 +52,8 @@ def resolve_labels(df: DataFrame, key: str, lists: Sequence[LabelList],
     lookups (which are small and broadcast when their size is known to be
     bounded) and grouped once, so several lists cost a single shuffle, and
     labels are aggregated per key before any join back to the games, which
-    avoids a genres-by-platforms blow-up.
+    avoids a genres-by-platforms blow-up.  ``broadcast_lookups`` broadcasts
+    the stacked lookups; pass it only when their size is known to be small.
     """
     exploded = None
     dims = None
@@ -63,6 +64,10 @@ def resolve_labels(df: DataFrame, key: str, lists: Sequence[LabelList],
                                F.col(spec.label_column).alias("_label"))
         exploded = e if exploded is None else exploded.unionByName(e)
         dims = d if dims is None else dims.unionByName(d)
+    if broadcast_lookups:
+        # The caller has proven every lookup small; the hint goes on the stacked
+        # lookups, because hints on the parts do not carry through the union.
+        dims = F.broadcast(dims)
     matched = exploded.join(dims, ["_kind", "_ref"], "inner")
     aggs = [
         F.expr(f"listagg(_label, '{separator}') WITHIN GROUP (ORDER BY _pos, _label) "

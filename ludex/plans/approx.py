@@ -38,8 +38,10 @@ def approx_distinct_games_per_platform_of(cat: Catalog, rsd: float = DISTINCT_RS
         F.approx_count_distinct("id", rsd).alias("_estimate"))
     small = estimates.where(F.col("_estimate") < exact_below).select("platform_id")
     # Only the rows of platforms with small estimates are deduplicated exactly:
-    # at most exact_below-ish distinct ids each.
-    exact = (pairs.join(F.broadcast(small), "platform_id", "left_semi")
+    # at most exact_below-ish distinct ids each.  The list of such platforms is
+    # small in practice, but has no proven bound, so adaptive execution picks
+    # the join strategy from its real size.
+    exact = (pairs.join(small, "platform_id", "left_semi")
              .groupBy("platform_id").agg(F.count_distinct("id").alias("_exact")))
     return (estimates.join(exact, "platform_id", "left")
             .select("platform_id",

@@ -158,16 +158,20 @@ def _label_lists(cat: Catalog, genres: bool = True, platforms: bool = True):
     return lists
 
 
+def _small(cat: Catalog, *lookups: str) -> bool:
+    return all(cat.lookup_is_small(t) for t in lookups)
+
+
 def genre_names_of(cat: Catalog) -> DataFrame:
     cat.prefetch(GAMES, GENRES)
     return resolve_labels(cat.newest(GAMES), "id", _label_lists(cat, platforms=False),
-                          key_alias="game_id")
+                          key_alias="game_id", broadcast_lookups=_small(cat, GENRES))
 
 
 def platform_names_of(cat: Catalog) -> DataFrame:
     cat.prefetch(GAMES, PLATFORMS)
     return resolve_labels(cat.newest(GAMES), "id", _label_lists(cat, genres=False),
-                          key_alias="game_id")
+                          key_alias="game_id", broadcast_lookups=_small(cat, PLATFORMS))
 
 
 # -- dashboard ----------------------------------------------------------------
@@ -186,7 +190,8 @@ def games_dashboard_of(cat: Catalog, cover_prefix: str = COVER_URL_PREFIX,
                                           F.col("type").alias("game_type_name"))
     statuses = cat.lookup(GAME_STATUSES).select(F.col("id").alias("_status_id"),
                                                 F.col("status").alias("game_status_name"))
-    labels = resolve_labels(games, "id", _label_lists(cat), key_alias="_label_game")
+    labels = resolve_labels(games, "id", _label_lists(cat), key_alias="_label_game",
+                            broadcast_lookups=_small(cat, GENRES, PLATFORMS))
     scores = popularity_scores_of(cat).withColumnRenamed("game_id", "_score_game")
 
     base = games.select(

@@ -257,21 +257,23 @@ def persist_descriptions(spark: SparkSession, root: str) -> DataFrame:
                                        "description STRING")
 
 
-def export_dashboard_by_year(spark: SparkSession, root: str,
-                             folder: str | None = None) -> DataFrame:
+def export_dashboard_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Write all dashboard columns as Parquet partitioned by release_year
-    (NULL years in their own partition), replacing the previous export, and
-    return id, name, first_release_date and release_year read back."""
+    (NULL years in their own partition) and return id, name,
+    first_release_date and release_year read back.
+
+    Each export is a new version folder that the stored table
+    ``games_dashboard_by_year`` then points at, so it replaces the previous
+    export for every reader while nothing is deleted; readers filtering on
+    release_year skip the other years' folders.
+    """
     dashboard = models.stored_dashboard(spark, root)
-    target = folder or posixpath.join(store_for(spark, root).location, "exports",
-                                      "games_dashboard_by_year")
     out = dashboard.withColumn("release_year", F.year("first_release_date"))
-    # Without dynamic partition overwrite, "overwrite" replaces the folder whole.
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("release_year").parquet(target))
-    back = spark.read.schema(out.schema).parquet(target)
-    return back.select("id", "name", "first_release_date",
-                       F.col("release_year").cast("int").alias("release_year"))
+    stored = store_for(spark, root).overwrite(
+        "games_dashboard_by_year", out,
+        "The dashboard partitioned by release year.", partition_by=["release_year"])
+    return stored.select("id", "name", "first_release_date",
+                         F.col("release_year").cast("int").alias("release_year"))
 
 
 def _model_checks_sql() -> str:

@@ -61,7 +61,7 @@ class ServingCache:
         self.ttl = ttl
         self.clock = clock
         self._entries: dict[str, _Entry] = {}
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
 
     def get(self, spark: SparkSession, root: str) -> DataFrame:
         key = root.rstrip("/")

@@ -57,8 +57,8 @@ def signatures(tokens: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     df = tokens.groupBy("token").agg(F.count("*").alias("_df"))
     rank = df.select("token", F.row_number().over(
         Window.orderBy(F.col("_df").asc(), F.col("token").asc())).alias("_rank"))
-    # One row per distinct token: bounded by the genre and platform lookups.
-    ordered = (tokens.join(F.broadcast(rank), "token")
+    # One row per distinct token (known genre and platform ids).
+    ordered = (tokens.join(rank, "token")
                .groupBy("game_id")
                .agg(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "token"))),
                                 lambda x: x["token"]).alias("tokens"))

@@ -79,14 +79,17 @@ class Catalog:
 
     ``tables`` may supply some or all tables as DataFrames instead (stored
     catalog tables, or rows built in a test); the others are read from
-    ``root``.
+    ``path_template`` under ``root`` (one dataset per table: a file, or a
+    folder of files with ``"{root}/{name}"``).
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 fmt: str = "parquet", tables: Mapping[str, DataFrame] | None = None):
+                 fmt: str = "parquet", tables: Mapping[str, DataFrame] | None = None,
+                 path_template: str = "{root}/{name}.{fmt}"):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.fmt = fmt
+        self.path_template = path_template
         self._loads: dict[str, list[Load]] = {}
         self._frames: dict[str, DataFrame] = dict(tables or {})
 
@@ -94,7 +97,7 @@ class Catalog:
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"table {name!r} was not given and the catalog has no folder")
-        return f"{self.root}/{name}.{self.fmt}"
+        return self.path_template.format(root=self.root, name=name, fmt=self.fmt)
 
     def has(self, name: str) -> bool:
         """Whether the table was given (existence of files is not checked)."""
@@ -163,11 +166,17 @@ class Catalog:
         """Rows of the load before the newest one."""
         return self.rows_of(name, self.previous_load(name))
 
+    def lookup_is_small(self, name: str, load: Load | None = None) -> bool:
+        """Whether a lookup load's row count, known from the load listing, is
+        within the broadcast bound."""
+        load = load if load is not None else self.newest_load(name)
+        return load is not None and load.rows <= LOOKUP_BROADCAST_MAX_ROWS
+
     def lookup(self, name: str, load: Load | None = None) -> DataFrame:
         """A lookup table's newest (or given) load, broadcast when its row
         count, known from the load listing, is within the bound."""
         load = load if load is not None else self.newest_load(name)
         df = self.rows_of(name, load)
-        if load is not None and load.rows <= LOOKUP_BROADCAST_MAX_ROWS:
+        if self.lookup_is_small(name, load):
             return F.broadcast(df)
         return df

@@ -4,9 +4,9 @@ Every job reads a folder of Parquet files as a stream, keeps its progress in
 a checkpoint under the shared folder, and writes so that a restarted or
 replayed micro-batch changes nothing:
 
-* ``foreachBatch`` sinks write each batch's output into a folder named after
-  the batch id (``epoch=<id>``), overwriting only that folder, so a batch
-  replayed after a failure replaces its own earlier attempt;
+* ``foreachBatch`` sinks write each batch's output into a new folder under
+  its batch id (``epoch=<id>/attempt=<id>``); a batch replayed after a
+  failure writes another attempt, and readers keep one attempt per batch;
 * readers fold those folders with an order-independent maximum (the latest
   version of a measurement, the latest running count of a window, the latest
   fetch of a page), so arrival order, batch sizes and stops do not matter;
@@ -20,6 +20,8 @@ same queries run continuously with a processing-time trigger.
 from __future__ import annotations
 
 import posixpath
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,18 +66,27 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def epoch_sink(folder: str, reduce: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``reduce(batch)`` into
-    ``<folder>/epoch=<batch id>``, replacing only that batch's folder."""
+    """A ``foreachBatch`` function writing ``reduce(batch)`` into a new
+    ``<folder>/epoch=<batch id>/attempt=<id>`` folder.  A batch replayed after
+    a failure writes the same rows again under another attempt; readers keep
+    one attempt per batch, so nothing is doubled and nothing is deleted."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(posixpath.join(folder, f"epoch={epoch_id}"))
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        (reduce(batch).write.mode("errorifexists")
+         .parquet(posixpath.join(folder, f"epoch={epoch_id}", f"attempt={attempt}")))
     return write
 
 
-def _epochs(spark: SparkSession, folder: str, schema) -> DataFrame:
+def _epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows written by ``epoch_sink``: one attempt per batch (the first)."""
+    full = f"{schema}, attempt STRING"
     try:
-        return spark.read.schema(schema).parquet(folder)
+        rows = spark.read.schema(full).parquet(folder)
     except Exception:
         return spark.createDataFrame([], schema)
+    # One row per attempt folder: as many as batches were run.
+    first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 # -- latest version of each measurement ----------------------------------------------------
@@ -123,8 +134,9 @@ def start_hourly_counts(spark: SparkSession, source: str, work: str,
     watermark every window stays open, so late rows are still counted; the
     state holds one count per hour and source."""
     stream = stream_of(spark, source, max_files_per_trigger)
-    counts = (stream.groupBy(F.date_trunc("hour", F.timestamp_seconds("calculated_at"))
-                             .alias("window_start"), "external_popularity_source")
+    # The UTC hour, whatever the session time zone.
+    hour = F.timestamp_seconds(F.col("calculated_at") - F.pmod("calculated_at", F.lit(3600)))
+    counts = (stream.groupBy(hour.alias("window_start"), "external_popularity_source")
               .agg(F.count("*").alias("rows")))
     return (counts.writeStream.outputMode("update")
             .foreachBatch(epoch_sink(posixpath.join(work, "counts"), lambda b: b))
@@ -233,8 +245,11 @@ def start_refresh_watch(spark: SparkSession, source: str, work: str,
                     .select("table_name", "load_id").distinct())
         # One row per finished (table, load): a handful per day.
         pairs = [(r["table_name"], r["load_id"]) for r in finished.collect()]
-        (finished.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
-         .parquet(posixpath.join(work, "finished", f"epoch={epoch_id}")))
+        # A new folder per attempt; a replayed batch repeats the same pairs,
+        # which the choice of loads reads as one.
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        (finished.withColumn("epoch", F.lit(epoch_id)).write.mode("errorifexists")
+         .parquet(posixpath.join(work, "finished", f"epoch={epoch_id}", f"attempt={attempt}")))
         if pairs:
             on_finished(pairs, epoch_id)
     return (stream_of(spark, source, max_files_per_trigger).writeStream

@@ -113,3 +113,22 @@ def test_upcoming_default_bound_is_the_greatest_upcoming_hypes(spark):
     assert _rows(a) == _rows(b)
     assert frame.where(F.col("hypes") > top).where(
         F.col("first_release_date") > F.lit(serving.DEFAULT_AS_OF)).count() == 0
+
+
+def test_export_by_year_round_trip(spark):
+    from ludex.plans import refresh
+    from ludex.plans.tables import store_for
+    root = _root("odd")
+    got = refresh.export_dashboard_by_year(spark, root)
+    dash = models.stored_dashboard(spark, root)
+    expected = dash.select("id", "name", "first_release_date",
+                           F.year("first_release_date").alias("release_year"))
+    assert _rows(got) == _rows(expected)
+    # Filtering on the year prunes partitions at the scan.
+    from compare import plan_text
+    plan = plan_text(store_for(spark, root).read("games_dashboard_by_year")
+                     .where(F.col("release_year") == 2020))
+    assert "PartitionFilters: [isnotnull(release_year" in plan
+    # A second export replaces the first for every reader.
+    again = refresh.export_dashboard_by_year(spark, root)
+    assert _rows(again) == _rows(expected)
