@@ -89,7 +89,7 @@ def fit_rating_model(features: DataFrame, holdout: float = 0.2) -> RatingModel:
     regression = LinearRegression(featuresCol="features", labelCol="total_rating",
                                   elasticNetParam=0.0)
     evaluator = RegressionEvaluator(labelCol="total_rating", predictionCol="prediction")
-    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build()
+    grid = ParamGridBuilder().addGrid(regression.regParam, [0.1, 10.0, 1000.0]).build()
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="tags", outputCol="tag_vec", binary=True, minDF=1.0),
         VectorAssembler(inputCols=[*_numeric_names(features), "tag_vec"], outputCol="raw"),
@@ -137,7 +137,7 @@ def fit_genre_classifier(labelled: DataFrame) -> GenreModel:
     try:
         model = Pipeline(stages=[
             *text_stages(),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=30,
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                                regParam=0.01),
         ]).fit(rows)
     finally:

@@ -51,9 +51,12 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, check_columns: bool = Tru
                              f"only duckdb: {only_b}")
 
 
-def plan_text(df) -> str:
-    """The physical plan as printed by ``explain()``."""
+def plan_text(df, mode: str | None = None) -> str:
+    """The physical plan as printed by ``explain()`` (or ``explain(mode)``)."""
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain()
+        if mode:
+            df.explain(mode)
+        else:
+            df.explain()
     return buf.getvalue()

@@ -143,3 +143,20 @@ def test_pivot_single_shuffle(spark, sf001):
     plan = plan_text(models.site_popularity_of(Catalog(spark, sf001)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_newest_load_filter_and_pruning_reach_the_scan(spark, sf001):
+    cat = Catalog(spark, sf001)
+    plan = plan_text(models.site_popularity_of(cat), "formatted")
+    newest = cat.newest_load("popularity_primitives").id
+    assert f"EqualTo(_dlt_load_id,{newest})" in plan
+    assert "EqualTo(external_popularity_source,121)" in plan
+    assert "ReadSchema: struct<game_id:bigint,external_popularity_source:bigint," \
+           "popularity_type:bigint,value:double,_dlt_load_id:string>" in plan
+
+
+def test_dashboard_has_no_python_and_broadcasts_small_lookups(spark, sf001):
+    plan = plan_text(models.games_dashboard_of(Catalog(spark, sf001)))
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert "ArrowEvalPython" not in plan
+    assert plan.count("BroadcastExchange") >= 3
