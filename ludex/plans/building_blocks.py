@@ -128,12 +128,14 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overwrite_table(spark: SparkSession, root: str) -> DataFrame:
-    """Replace a stored table twice, the second time with an added column,
-    and return what the table holds after the second write."""
+    """Replace a stored table with each load of the genres table in turn, as
+    daily refreshes do, and return what it holds after the newest load."""
+    cat = _cat(spark, root)
     store = store_for(spark, root)
-    genres = _cat(spark, root).newest(GENRES)
-    store.overwrite("genres_replaced", genres.drop("slug"))
-    return store.overwrite("genres_replaced", genres)
+    stored = None
+    for load in cat.loads(GENRES):
+        stored = store.overwrite("genres_loaded", cat.rows_of(GENRES, load))
+    return stored
 
 
 def scan_table(spark: SparkSession, root: str) -> DataFrame:

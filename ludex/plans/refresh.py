@@ -135,7 +135,8 @@ def land_fetch(responses: DataFrame, landing: str, load_id: str) -> dict[str, st
         for row in (recs.select("resource", F.explode(F.json_object_keys("record")).alias("k"))
                     .distinct().collect()):
             keys.setdefault(row["resource"], set()).add(row["k"])
-        resources = sorted(r["resource"] for r in recs.select("resource").distinct().collect())
+        # A resource without records has nothing to land.
+        resources = sorted(keys)
 
         def land(resource: str) -> str:
             mine = recs.where(F.col("resource") == resource)
