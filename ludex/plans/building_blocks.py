@@ -64,18 +64,10 @@ def _cat(spark, root) -> Catalog:
 
 # -- sources and sinks -------------------------------------------------------------
 def select_and_expand_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Game records with their cover expanded to (id, image_id, url): the
-    newest games joined to their cover objects, NULL without a cover."""
+    """Every field of the newest game rows, with the cover object expanded to
+    an (id, image_id, url) struct; NULL when a game has no cover."""
     games = _cat(spark, root).newest(GAMES)
-    covers = games.select(F.col("id").alias("_gid"),
-                          parse_json_struct("cover").alias("_cover")).where("_cover IS NOT NULL")
-    return (games.drop("cover").join(covers, games["id"] == covers["_gid"], "left")
-            .select(*[c for c in games.columns if c != "cover"],
-                    F.struct(F.col("_cover.id").alias("id"), F.col("_cover.image_id")
-                             .alias("image_id"), F.col("_cover.url").alias("url"))
-                    .alias("cover"))
-            .withColumn("cover", F.when(F.col("cover.id").isNotNull()
-                                        | F.col("cover.image_id").isNotNull(), F.col("cover"))))
+    return games.withColumn("cover", parse_json_struct("cover"))
 
 
 def normalize_records(spark: SparkSession, root: str) -> DataFrame:

@@ -56,3 +56,10 @@ def test_left_join_default_key(spark):
     rows = building_blocks.left_join_default_key(spark, _root()).collect()
     assert len(rows) == len(g)
     assert all(r["game_status_id"] is not None for r in rows)
+
+
+def test_expanded_fields_keep_every_row(spark):
+    g = _newest("games")
+    df = building_blocks.select_and_expand_fields(spark, _root())
+    assert df.count() == len(g)
+    assert df.schema["cover"].dataType.simpleString() == "struct<id:bigint,image_id:string,url:string>"
