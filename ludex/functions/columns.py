@@ -49,12 +49,16 @@ def parse_json_struct(c: str | Column, schema: str = COVER_SCHEMA) -> Column:
 def parse_id_array(c: str | Column) -> Column:
     """JSON array text to an array of 64-bit ids.
 
-    Elements are parsed as text and then cast with ANSI rules, so a
-    non-integer element fails the query instead of silently nulling the
-    whole array.  NULL or malformed text gives NULL.
+    Elements are parsed as text and then cast; an element that is not an
+    integer fails the query (whatever the session's ANSI setting) instead of
+    silently nulling the whole array.  NULL or malformed text gives NULL.
     """
-    return F.transform(F.from_json(_col(c), "array<string>"),
-                       lambda x: x.cast("bigint"))
+    def element(x: Column) -> Column:
+        as_id = x.try_cast("bigint")
+        return F.when(x.isNotNull() & as_id.isNull(),
+                      F.raise_error(F.concat(F.lit("list element is not a 64-bit id: "), x))
+                      .cast("bigint")).otherwise(as_id)
+    return F.transform(F.from_json(_col(c), "array<string>"), element)
 
 
 def try_parse_id_array(c: str | Column) -> Column:

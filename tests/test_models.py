@@ -160,3 +160,15 @@ def test_dashboard_has_no_python_and_broadcasts_small_lookups(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "ArrowEvalPython" not in plan
     assert plan.count("BroadcastExchange") >= 3
+
+
+def test_non_integer_genre_id_fails_without_ansi(spark):
+    cat = edge_catalog(spark)
+    bad = cat.table("games").limit(1).withColumn("genres", F.lit('[1,"x"]'))
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            models.genre_names_of(Catalog(spark, tables={**cat._frames, "games": bad})).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
