@@ -13,8 +13,9 @@ replayed micro-batch changes nothing:
 * the watermarked job uses the file sink, whose own log makes it exactly once.
 
 ``run_available`` drives a query to the end of the available input
-(``availableNow``), which is how a scheduled run or a test uses them; the
-same queries run continuously with a processing-time trigger.
+(``availableNow``, the default trigger), which is how a scheduled run or a
+test uses them; pass ``trigger={"processingTime": "1 minute"}`` to a
+``start_*`` function to run it continuously.
 """
 
 from __future__ import annotations
@@ -58,6 +59,9 @@ def stream_of(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return reader.parquet(folder)
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a query started with ``availableNow`` and surface its error."""
     query.awaitTermination()
@@ -105,12 +109,13 @@ def latest_per_id(df: DataFrame) -> DataFrame:
 
 
 def start_popularity_upsert(spark: SparkSession, source: str, work: str,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+                            trigger: dict | None = None) -> StreamingQuery:
     stream = stream_of(spark, source, max_files_per_trigger).select(*POPULARITY_COLUMNS)
     return (stream.writeStream
             .foreachBatch(epoch_sink(posixpath.join(work, "changes"), latest_per_id))
             .option("checkpointLocation", posixpath.join(work, "checkpoint"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def popularity_upsert_table(spark: SparkSession, work: str) -> DataFrame:
@@ -129,7 +134,8 @@ def stream_popularity_latest_upsert(spark: SparkSession, root: str) -> DataFrame
 
 # -- hourly counts, every row counted however late ----------------------------------------
 def start_hourly_counts(spark: SparkSession, source: str, work: str,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Running counts per (UTC hour of calculation, source).  Without a
     watermark every window stays open, so late rows are still counted; the
     state holds one count per hour and source."""
@@ -141,7 +147,7 @@ def start_hourly_counts(spark: SparkSession, source: str, work: str,
     return (counts.writeStream.outputMode("update")
             .foreachBatch(epoch_sink(posixpath.join(work, "counts"), lambda b: b))
             .option("checkpointLocation", posixpath.join(work, "checkpoint"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def hourly_counts_table(spark: SparkSession, work: str) -> DataFrame:
@@ -162,7 +168,8 @@ def stream_popularity_hourly_counts(spark: SparkSession, root: str) -> DataFrame
 # -- watermarked windows --------------------------------------------------------------------
 def start_watermarked_windows(spark: SparkSession, source: str, work: str,
                               lateness: str = "2 hours",
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              trigger: dict | None = None) -> StreamingQuery:
     """Hourly counts that close a window once the watermark (greatest event
     time seen minus ``lateness``) passes its end; rows for closed windows are
     dropped, and each window is written once, when it closes."""
@@ -177,7 +184,7 @@ def start_watermarked_windows(spark: SparkSession, source: str, work: str,
     return (counts.writeStream.outputMode("append").format("parquet")
             .option("path", posixpath.join(work, "windows"))
             .option("checkpointLocation", posixpath.join(work, "checkpoint"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def stream_popularity_watermarked_windows(spark: SparkSession, root: str,
@@ -195,7 +202,8 @@ def page_versions(batch: DataFrame) -> DataFrame:
 
 
 def start_page_landing(spark: SparkSession, source: str, work: str,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Land each 200 page's records under ``pages/epoch=<id>`` together with
     its fetch time; readers keep, per (resource, offset), only the records of
     the latest fetch, so a later response replaces an earlier one and a
@@ -207,7 +215,7 @@ def start_page_landing(spark: SparkSession, source: str, work: str,
     return (stream_of(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(epoch_sink(posixpath.join(work, "pages"), records))
             .option("checkpointLocation", posixpath.join(work, "checkpoint"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def landed_page_records(spark: SparkSession, work: str) -> DataFrame:
@@ -236,7 +244,8 @@ def stream_land_api_pages(spark: SparkSession, root: str,
 # -- refresh on a newly finished load -----------------------------------------------------
 def start_refresh_watch(spark: SparkSession, source: str, work: str,
                         on_finished: Callable[[list[tuple[str, str]], int], None],
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Watch the landing listing; for every batch that brings ``_SUCCESS``
     entries, record the finished (table, load) pairs under
     ``finished/epoch=<id>`` and call ``on_finished`` with them."""
@@ -255,7 +264,7 @@ def start_refresh_watch(spark: SparkSession, source: str, work: str,
     return (stream_of(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(handle)
             .option("checkpointLocation", posixpath.join(work, "checkpoint"))
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def stream_refresh_on_new_load(spark: SparkSession, root: str) -> DataFrame:
