@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 
 def _landing_and_screen_cases():
-    from ludex.plans import refresh, serving
+    from ludex.plans import quality, refresh, serving
     from ludex.sources import landing
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
@@ -52,6 +52,10 @@ def _landing_and_screen_cases():
         ("status_type_breakdown", summaries.status_type_breakdown,
          summaries.STATUS_TYPE_BREAKDOWN_SQL),
         ("model_data_checks", refresh.model_data_checks, refresh.MODEL_DATA_CHECKS_SQL),
+        ("orphan_references", quality.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+        ("field_completeness", quality.field_completeness, quality.FIELD_COMPLETENESS_SQL),
+        ("duplicate_game_records", quality.duplicate_game_records,
+         quality.DUPLICATE_GAME_RECORDS_SQL),
     ]
 
 
