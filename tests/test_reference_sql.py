@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 
 def _landing_and_screen_cases():
-    from ludex.plans import quality, refresh, serving
+    from ludex.plans import history, quality, refresh, serving
     from ludex.sources import landing
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
@@ -56,6 +56,11 @@ def _landing_and_screen_cases():
         ("field_completeness", quality.field_completeness, quality.FIELD_COMPLETENESS_SQL),
         ("duplicate_game_records", quality.duplicate_game_records,
          quality.DUPLICATE_GAME_RECORDS_SQL),
+        ("load_row_count_drift", quality.load_row_count_drift,
+         quality.LOAD_ROW_COUNT_DRIFT_SQL),
+        ("games_current_upsert", history.games_current_upsert, history.GAMES_CURRENT_UPSERT_SQL),
+        ("games_load_diff", history.games_load_diff, history.GAMES_LOAD_DIFF_SQL),
+        ("trending_games", popularity.trending_games, popularity.TRENDING_GAMES_SQL),
     ]
 
 
