@@ -61,6 +61,9 @@ def _landing_and_screen_cases():
         ("games_current_upsert", history.games_current_upsert, history.GAMES_CURRENT_UPSERT_SQL),
         ("games_load_diff", history.games_load_diff, history.GAMES_LOAD_DIFF_SQL),
         ("trending_games", popularity.trending_games, popularity.TRENDING_GAMES_SQL),
+        ("games_history_versions", history.games_history_versions,
+         history.GAMES_HISTORY_VERSIONS_SQL),
+        ("lookup_label_changes", quality.lookup_label_changes, quality.LOOKUP_LABEL_CHANGES_SQL),
     ]
 
 
