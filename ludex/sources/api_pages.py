@@ -213,3 +213,32 @@ def page_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def api_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return api_schema_drift_of(_responses(spark, root))
+
+
+# -- reference SQL (DuckDB) over views named after the landed tables -----------------
+PAGE_FETCH_AUDIT_SQL = """
+WITH c AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY resource, request_offset
+                                          ORDER BY fetched_at DESC, request_id DESC) AS rn
+             FROM api_responses WHERE http_status = 200) WHERE rn = 1),
+recs AS (SELECT resource, unnest(from_json(body, '["JSON"]')) AS rec FROM c),
+rs AS (SELECT resource, count(*) AS records,
+         count(DISTINCT CASE WHEN json_type(rec, '$.id') <> 'NULL'
+                             THEN json_extract_string(rec, '$.id') END) AS distinct_ids
+       FROM recs GROUP BY resource),
+base AS (SELECT resource, count(*) AS requests,
+           count(*) FILTER (WHERE http_status <> 200) AS failed,
+           count(DISTINCT request_offset) FILTER (WHERE http_status = 200) AS pages
+         FROM api_responses GROUP BY resource),
+rep AS (SELECT resource, count(*) FILTER (WHERE n > 1) AS repeated_pages
+        FROM (SELECT resource, request_offset, count(*) AS n FROM api_responses
+              WHERE http_status = 200 GROUP BY 1, 2) GROUP BY resource),
+last AS (SELECT resource, arg_max(body, request_offset) AS last_body FROM c GROUP BY resource)
+SELECT b.resource, b.requests, b.failed, b.pages,
+  coalesce(rep.repeated_pages, 0) AS repeated_pages, coalesce(rs.records, 0) AS records,
+  coalesce(rs.distinct_ids, 0) AS distinct_ids,
+  coalesce(rs.records, 0) - coalesce(rs.distinct_ids, 0) AS repeated_records,
+  coalesce(json_array_length(last.last_body) = 0, false) AS ended_empty
+FROM base b LEFT JOIN rep USING (resource) LEFT JOIN rs USING (resource)
+LEFT JOIN last USING (resource)
+"""

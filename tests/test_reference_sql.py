@@ -34,7 +34,7 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 def _landing_and_screen_cases():
     from ludex.plans import history, quality, refresh, serving
-    from ludex.sources import landing
+    from ludex.sources import api_pages, landing
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
         ("latest_file_per_table", landing.latest_file_per_table,
@@ -64,6 +64,7 @@ def _landing_and_screen_cases():
         ("games_history_versions", history.games_history_versions,
          history.GAMES_HISTORY_VERSIONS_SQL),
         ("lookup_label_changes", quality.lookup_label_changes, quality.LOOKUP_LABEL_CHANGES_SQL),
+        ("page_fetch_audit", api_pages.page_fetch_audit, api_pages.PAGE_FETCH_AUDIT_SQL),
     ]
 
 
