@@ -242,3 +242,29 @@ SELECT b.resource, b.requests, b.failed, b.pages,
 FROM base b LEFT JOIN rep USING (resource) LEFT JOIN rs USING (resource)
 LEFT JOIN last USING (resource)
 """
+
+
+def _extract_sql() -> str:
+    typed = []
+    for part in GAME_RECORD_SCHEMA.split(","):
+        name, kind = part.split()
+        path = f"'$.{name}'"
+        if name in ("cover", "genres", "platforms"):
+            typed.append(f"CASE WHEN coalesce(json_type(rec, {path}), 'NULL') = 'NULL' THEN NULL "
+                         f"ELSE CAST(json_extract(rec, {path}) AS VARCHAR) END AS {name}")
+        elif kind == "STRING":
+            typed.append(f"json_extract_string(rec, {path}) AS {name}")
+        else:
+            sql_type = "DOUBLE" if kind == "DOUBLE" else "BIGINT"
+            typed.append(f"CAST(json_extract(rec, {path}) AS {sql_type}) AS {name}")
+    return f"""
+WITH c AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY resource, request_offset
+                                          ORDER BY fetched_at DESC, request_id DESC) AS rn
+             FROM api_responses WHERE http_status = 200 AND resource = 'games') WHERE rn = 1),
+recs AS (SELECT unnest(from_json(body, '["JSON"]')) AS rec FROM c)
+SELECT {', '.join(typed)}, '{FETCH_LOAD_ID}' AS _dlt_load_id FROM recs
+"""
+
+
+EXTRACT_API_PAGES_SQL = _extract_sql()

@@ -96,8 +96,11 @@ def _epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 # -- latest version of each measurement ----------------------------------------------------
 def measurement_order():
     """Which version of a measurement wins: load (numerically), then
-    updated_at, then value."""
-    return F.struct(load_key(LOAD_ID).alias("_load"), F.col("updated_at"), F.col("value"))
+    updated_at, then value; remaining ties go to the greater other columns (a
+    value before NULL), so the kept row never depends on arrival order."""
+    return F.struct(load_key(LOAD_ID).alias("_load"), F.col("updated_at"), F.col("value"),
+                    F.col("game_id"), F.col("external_popularity_source"),
+                    F.col("popularity_type"), F.col("calculated_at"), F.col(LOAD_ID))
 
 
 def latest_per_id(df: DataFrame) -> DataFrame:
@@ -302,3 +305,24 @@ def stream_refresh_on_new_load(spark: SparkSession, root: str) -> DataFrame:
     run_available(start_refresh_watch(spark, f"{root}/landed_files.parquet", work, refresh))
     return spark.createDataFrame(log, "batch BIGINT, table_name STRING, finished_load_id STRING, "
                                       "chosen_load_id STRING")
+
+
+# -- reference SQL (DuckDB) for the final result after all rows have arrived ----------
+STREAM_POPULARITY_LATEST_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT id, game_id, external_popularity_source, popularity_type, value, calculated_at,
+    updated_at, _dlt_load_id,
+    row_number() OVER (PARTITION BY id ORDER BY TRY_CAST(_dlt_load_id AS DECIMAL(38,18)) DESC
+                       NULLS LAST, updated_at DESC, value DESC, game_id DESC NULLS LAST,
+                       external_popularity_source DESC NULLS LAST,
+                       popularity_type DESC NULLS LAST, calculated_at DESC NULLS LAST,
+                       _dlt_load_id DESC) AS rn
+  FROM popularity_primitives) WHERE rn = 1
+"""
+
+STREAM_POPULARITY_HOURLY_COUNTS_SQL = """
+SELECT make_timestamp((calculated_at - (calculated_at % 3600 + 3600) % 3600) * 1000000)
+    AS window_start,
+  external_popularity_source, count(*) AS rows
+FROM popularity_primitives GROUP BY 1, 2
+"""

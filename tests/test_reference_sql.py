@@ -65,6 +65,7 @@ def _landing_and_screen_cases():
          history.GAMES_HISTORY_VERSIONS_SQL),
         ("lookup_label_changes", quality.lookup_label_changes, quality.LOOKUP_LABEL_CHANGES_SQL),
         ("page_fetch_audit", api_pages.page_fetch_audit, api_pages.PAGE_FETCH_AUDIT_SQL),
+        ("extract_api_pages", api_pages.extract_api_pages, api_pages.EXTRACT_API_PAGES_SQL),
     ]
 
 
