@@ -172,3 +172,30 @@ def test_non_integer_genre_id_fails_without_ansi(spark):
             models.genre_names_of(Catalog(spark, tables={**cat._frames, "games": bad})).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_screens_on_edge_rows(spark):
+    import datetime as dt
+    from ludex.plans import serving
+    dash = models.games_dashboard_of(edge_catalog(spark))
+    frame = dash.select(*serving.SERVING_COLUMNS)
+    as_of = dt.date(2025, 1, 1)
+    popular = [r["id"] for r in serving.popular_games_of(frame).collect()]
+    assert popular == [1, 3, 7, 8, 8, 2]
+    # The search term is a regular expression: 'star.' also matches 'star quest'.
+    found = sorted(r["id"] for r in serving.popular_games_of(frame, search="STAR.").collect())
+    assert found == [1, 2]
+    literal = sorted(r["id"] for r in serving.search_titles_literal_of(frame, "STAR.").collect())
+    assert literal == [2]
+    upcoming = [r["id"] for r in serving.upcoming_releases_of(frame, as_of=as_of).collect()]
+    assert upcoming == [4]
+    summary = serving.catalog_summary_of(frame, as_of=as_of).first()
+    assert summary["last_update"] == "2025-01-01 04:00 UTC"
+    assert summary["games"] == 8
+    assert summary["ratings"] == 100 + 0 + 100 + 7 + 3 + 1 + 1
+    assert summary["max_upcoming_hypes"] == 40
+    labels = {r["id"]: r["rating_label"] for r in serving.game_card_labels_of(frame).collect()}
+    assert labels[1] == "80.2"
+    pages = {r["view"]: (r["matches"], r["pages"]) for r in serving.result_page_count_of(
+        frame, upcoming={"as_of": as_of}).collect()}
+    assert pages == {"popular": (6, 1), "upcoming": (1, 1)}
