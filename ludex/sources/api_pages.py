@@ -268,3 +268,24 @@ SELECT {', '.join(typed)}, '{FETCH_LOAD_ID}' AS _dlt_load_id FROM recs
 
 
 EXTRACT_API_PAGES_SQL = _extract_sql()
+
+API_SCHEMA_DRIFT_SQL = """
+WITH c AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY resource, request_offset
+                                          ORDER BY fetched_at DESC, request_id DESC) AS rn
+             FROM api_responses WHERE http_status = 200) WHERE rn = 1),
+recs AS (SELECT resource, row_number() OVER () AS rid, rec
+         FROM (SELECT resource, unnest(from_json(body, '["JSON"]')) AS rec FROM c)),
+totals AS (SELECT resource, count(*) AS records_total FROM recs GROUP BY resource),
+fields AS (SELECT resource, rid, rec, unnest(json_keys(rec)) AS field FROM recs),
+kinds AS (SELECT resource, rid, field,
+            CASE json_type(rec, '$."' || field || '"')
+              WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+              WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'array'
+              WHEN 'OBJECT' THEN 'object' WHEN 'DOUBLE' THEN 'number'
+              ELSE 'integer' END AS kind
+          FROM fields)
+SELECT k.resource, k.field, list_sort(list_distinct(list(k.kind))) AS kinds,
+  count(DISTINCT k.rid) AS records_with_field, any_value(t.records_total) AS records_total
+FROM kinds k JOIN totals t USING (resource) GROUP BY k.resource, k.field
+"""

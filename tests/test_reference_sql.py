@@ -66,6 +66,7 @@ def _landing_and_screen_cases():
         ("lookup_label_changes", quality.lookup_label_changes, quality.LOOKUP_LABEL_CHANGES_SQL),
         ("page_fetch_audit", api_pages.page_fetch_audit, api_pages.PAGE_FETCH_AUDIT_SQL),
         ("extract_api_pages", api_pages.extract_api_pages, api_pages.EXTRACT_API_PAGES_SQL),
+        ("api_schema_drift", api_pages.api_schema_drift, api_pages.API_SCHEMA_DRIFT_SQL),
     ]
 
 
