@@ -174,3 +174,25 @@ def similar_games_of(cat: Catalog, k: int = 5) -> DataFrame:
 
 def similar_games(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return similar_games_of(Catalog(spark, root), k)
+
+
+# -- reference SQL (DuckDB): the brute-force answer over all pairs, for tests ----------
+def _similar_games_sql() -> str:
+    from ludex.plans.summaries import _WITH_CURRENT
+    return f"""{_WITH_CURRENT},
+f AS (SELECT game_id, list(token) AS toks FROM (
+        SELECT game_id, 'g' || genre_id AS token FROM gm
+        UNION ALL SELECT game_id, 'p' || platform_id FROM pm) GROUP BY game_id),
+s AS (SELECT a.game_id, b.game_id AS similar_id,
+        len(list_intersect(a.toks, b.toks)) AS o, len(a.toks) AS na, len(b.toks) AS nb
+      FROM f a JOIN f b ON a.game_id <> b.game_id)
+SELECT game_id,
+  CAST(row_number() OVER (PARTITION BY game_id ORDER BY o / (na + nb - o) DESC, similar_id)
+       AS INTEGER) AS rank,
+  similar_id, o / (na + nb - o) AS similarity
+FROM s WHERE o > 0
+QUALIFY rank <= 5
+"""
+
+
+SIMILAR_GAMES_SQL = _similar_games_sql()

@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 
 def _landing_and_screen_cases():
-    from ludex.plans import history, quality, refresh, serving
+    from ludex.plans import history, quality, refresh, serving, similarity
     from ludex.sources import api_pages, landing
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
@@ -67,6 +67,7 @@ def _landing_and_screen_cases():
         ("page_fetch_audit", api_pages.page_fetch_audit, api_pages.PAGE_FETCH_AUDIT_SQL),
         ("extract_api_pages", api_pages.extract_api_pages, api_pages.EXTRACT_API_PAGES_SQL),
         ("api_schema_drift", api_pages.api_schema_drift, api_pages.API_SCHEMA_DRIFT_SQL),
+        ("similar_games", similarity.similar_games, similarity.SIMILAR_GAMES_SQL),
     ]
 
 
