@@ -299,3 +299,8 @@ def _model_checks_sql() -> str:
 
 
 MODEL_DATA_CHECKS_SQL = _model_checks_sql()
+
+EXPORT_DASHBOARD_BY_YEAR_SQL = f"""
+SELECT id, name, first_release_date, CAST(year(first_release_date) AS INTEGER) AS release_year
+FROM ({models.GAMES_DASHBOARD_SQL}) AS d
+"""

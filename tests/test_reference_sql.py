@@ -68,6 +68,8 @@ def _landing_and_screen_cases():
         ("extract_api_pages", api_pages.extract_api_pages, api_pages.EXTRACT_API_PAGES_SQL),
         ("api_schema_drift", api_pages.api_schema_drift, api_pages.API_SCHEMA_DRIFT_SQL),
         ("similar_games", similarity.similar_games, similarity.SIMILAR_GAMES_SQL),
+        ("export_dashboard_by_year", refresh.export_dashboard_by_year,
+         refresh.EXPORT_DASHBOARD_BY_YEAR_SQL),
     ]
 
 
