@@ -108,3 +108,30 @@ def parent_game_root(spark: SparkSession, root: str) -> DataFrame:
 
 def game_family_sizes(spark: SparkSession, root: str) -> DataFrame:
     return game_family_sizes_of(Catalog(spark, root))
+
+
+# -- reference SQL (DuckDB): every chain walked step by step, for tests ----------------
+def _parent_game_root_sql() -> str:
+    from ludex.plans.summaries import CURRENT_GAMES_SQL
+    return f"""
+WITH RECURSIVE cur AS ({CURRENT_GAMES_SQL}),
+e AS (SELECT c.id, CASE WHEN c.parent_game IN (SELECT id FROM cur) THEN c.parent_game END
+               AS parent FROM cur c),
+walk(start, node, depth, path) AS (
+  SELECT id, id, 0, [id] FROM e
+  UNION ALL
+  SELECT w.start, e.parent, w.depth + 1, list_append(w.path, e.parent)
+  FROM walk w JOIN e ON e.id = w.node
+  WHERE e.parent IS NOT NULL AND NOT list_contains(w.path, e.parent)),
+last AS (SELECT start, arg_max(node, depth) AS node, max(depth) AS depth FROM walk GROUP BY start),
+r AS (SELECT l.start AS id, CASE WHEN e.parent IS NULL THEN l.node END AS root_id,
+        CASE WHEN e.parent IS NULL THEN CAST(l.depth AS INTEGER) END AS depth,
+        e.parent IS NOT NULL AS in_cycle
+      FROM last l JOIN e ON e.id = l.node)
+SELECT r.id, r.root_id, r.depth, r.in_cycle,
+  (SELECT count(*) FROM r AS o WHERE o.root_id = r.id AND o.id <> r.id) AS descendants
+FROM r
+"""
+
+
+PARENT_GAME_ROOT_SQL = _parent_game_root_sql()

@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 
 def _landing_and_screen_cases():
-    from ludex.plans import history, quality, refresh, serving, similarity
+    from ludex.plans import family, history, quality, refresh, serving, similarity
     from ludex.sources import api_pages, landing
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
@@ -70,6 +70,7 @@ def _landing_and_screen_cases():
         ("similar_games", similarity.similar_games, similarity.SIMILAR_GAMES_SQL),
         ("export_dashboard_by_year", refresh.export_dashboard_by_year,
          refresh.EXPORT_DASHBOARD_BY_YEAR_SQL),
+        ("parent_game_root", family.parent_game_root, family.PARENT_GAME_ROOT_SQL),
     ]
 
 
