@@ -289,3 +289,16 @@ SELECT k.resource, k.field, list_sort(list_distinct(list(k.kind))) AS kinds,
   count(DISTINCT k.rid) AS records_with_field, any_value(t.records_total) AS records_total
 FROM kinds k JOIN totals t USING (resource) GROUP BY k.resource, k.field
 """
+
+EXTRACT_LOOKUP_PAGES_SQL = f"""
+WITH c AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY resource, request_offset
+                                          ORDER BY fetched_at DESC, request_id DESC) AS rn
+             FROM api_responses WHERE http_status = 200 AND resource <> 'games') WHERE rn = 1),
+recs AS (SELECT resource, unnest(from_json(body, '["JSON"]')) AS rec FROM c)
+SELECT resource, CAST(json_extract(rec, '$.id') AS BIGINT) AS id,
+  coalesce(json_extract_string(rec, '$.name'), json_extract_string(rec, '$.type'),
+           json_extract_string(rec, '$.status')) AS label,
+  CAST(rec AS VARCHAR) AS record, '{FETCH_LOAD_ID}' AS _dlt_load_id
+FROM recs
+"""

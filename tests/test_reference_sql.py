@@ -71,6 +71,8 @@ def _landing_and_screen_cases():
         ("export_dashboard_by_year", refresh.export_dashboard_by_year,
          refresh.EXPORT_DASHBOARD_BY_YEAR_SQL),
         ("parent_game_root", family.parent_game_root, family.PARENT_GAME_ROOT_SQL),
+        ("extract_lookup_pages", api_pages.extract_lookup_pages,
+         api_pages.EXTRACT_LOOKUP_PAGES_SQL),
     ]
 
 
