@@ -73,6 +73,8 @@ def _landing_and_screen_cases():
         ("parent_game_root", family.parent_game_root, family.PARENT_GAME_ROOT_SQL),
         ("extract_lookup_pages", api_pages.extract_lookup_pages,
          api_pages.EXTRACT_LOOKUP_PAGES_SQL),
+        ("games_validation_quarantine", quality.games_validation_quarantine,
+         quality.GAMES_VALIDATION_QUARANTINE_SQL),
     ]
 
 
