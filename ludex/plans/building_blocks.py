@@ -348,3 +348,41 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
     dash = models.games_dashboard_of(_cat(spark, root))
     return check_violations(dash, "games_dashboard", [Check("games_dashboard", "id", "unique")])
+
+
+# -- reference SQL (DuckDB) over views named after the landed tables -----------------
+def _newest_sql(table: str) -> str:
+    return (f"(SELECT * FROM {table} WHERE TRY_CAST(_dlt_load_id AS DECIMAL(38,18)) = "
+            f"(SELECT max(TRY_CAST(_dlt_load_id AS DECIMAL(38,18))) FROM {table}))")
+
+
+SCAN_PARQUET_SQL = "SELECT * FROM games"
+
+PROJECT_RENAME_SQL = f"""
+SELECT id, name, parent_game AS parent_game_id, url AS catalog_url, game_type AS game_type_id
+FROM {_newest_sql('games')}
+"""
+
+FILTER_EQUALS_SQL = f"SELECT * FROM {_newest_sql('popularity_primitives')} " \
+                    f"WHERE external_popularity_source = 121"
+
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT * FROM {_newest_sql('games')}"
+
+UNNEST_IDS_SQL = f"""
+SELECT id AS game_id, CAST(unnest(range(len(arr))) AS INTEGER) AS position,
+  CAST(unnest(arr) AS BIGINT) AS genre_id
+FROM (SELECT id, CASE WHEN json_valid(genres) THEN from_json(genres, '["VARCHAR"]') END AS arr
+      FROM {_newest_sql('games')})
+"""
+
+LEFT_JOIN_DEFAULT_KEY_SQL = f"""
+SELECT coalesce(g.game_status, 0) AS game_status_id, g.id, s.status AS game_status_name
+FROM {_newest_sql('games')} g
+LEFT JOIN {_newest_sql('game_statuses')} s ON s.id = coalesce(g.game_status, 0)
+"""
+
+EPOCH_TO_DATE_RELEASE_SQL = f"""
+SELECT id, DATE '1970-01-01' + CAST(floor(first_release_date / 86400) AS INTEGER)
+  AS first_release_date
+FROM {_newest_sql('games')}
+"""

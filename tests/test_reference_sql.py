@@ -33,7 +33,15 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 
 def _landing_and_screen_cases():
-    from ludex.plans import family, history, quality, refresh, serving, similarity
+    from ludex.plans import (
+        building_blocks,
+        family,
+        history,
+        quality,
+        refresh,
+        serving,
+        similarity,
+    )
     from ludex.sources import api_pages, landing
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
@@ -75,6 +83,15 @@ def _landing_and_screen_cases():
          api_pages.EXTRACT_LOOKUP_PAGES_SQL),
         ("games_validation_quarantine", quality.games_validation_quarantine,
          quality.GAMES_VALIDATION_QUARANTINE_SQL),
+        ("scan_parquet", building_blocks.scan_parquet, building_blocks.SCAN_PARQUET_SQL),
+        ("project_rename", building_blocks.project_rename, building_blocks.PROJECT_RENAME_SQL),
+        ("filter_equals", building_blocks.filter_equals, building_blocks.FILTER_EQUALS_SQL),
+        ("distinct_rows", building_blocks.distinct_rows, building_blocks.DISTINCT_ROWS_SQL),
+        ("unnest_ids", building_blocks.unnest_ids, building_blocks.UNNEST_IDS_SQL),
+        ("left_join_default_key", building_blocks.left_join_default_key,
+         building_blocks.LEFT_JOIN_DEFAULT_KEY_SQL),
+        ("epoch_to_date", building_blocks.epoch_to_date_release,
+         building_blocks.EPOCH_TO_DATE_RELEASE_SQL),
     ]
 
 
