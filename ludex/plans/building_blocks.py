@@ -386,3 +386,45 @@ SELECT id, DATE '1970-01-01' + CAST(floor(first_release_date / 86400) AS INTEGER
   AS first_release_date
 FROM {_newest_sql('games')}
 """
+
+
+def _serving_sql() -> str:
+    return serving.CACHED_SERVING_FRAME_SQL
+
+
+LEFT_LOOKUP_JOIN_SQL = f"""
+SELECT g.game_type, g.id, t.type AS game_type_name
+FROM {_newest_sql('games')} g LEFT JOIN {_newest_sql('game_types')} t ON t.id = g.game_type
+"""
+
+INNER_LOOKUP_JOIN_SQL = f"""
+SELECT u.genre_id, u.game_id, u.position, m.name
+FROM ({UNNEST_IDS_SQL}) u JOIN {_newest_sql('genres')} m ON m.id = u.genre_id
+"""
+
+STRING_AGG_SQL = models.GENRE_NAMES_SQL
+
+SPLIT_FIRST_LOAD_SQL = f"""
+SELECT id, split_part(_dlt_load_id, '.', 1) AS load_seconds FROM {_newest_sql('games')}
+"""
+
+SAFE_CAST_LOAD_SQL = f"""
+SELECT id, TRY_CAST(split_part(_dlt_load_id, '.', 1) AS BIGINT) AS load_seconds
+FROM {_newest_sql('games')}
+"""
+
+DEFAULT_IF_NULL_STATUS_SQL = f"""
+SELECT id, coalesce(game_status, 0) AS game_status_id FROM {_newest_sql('games')}
+"""
+
+LOWERCASE_TITLES_SQL = f"SELECT id, lower(name) AS name_lower FROM {_newest_sql('games')}"
+
+MAX_LOAD_TIME_SQL = f"SELECT max(load_timestamp) AS last_update FROM ({_serving_sql()}) s"
+
+COUNT_NON_NULL_SQL = f"SELECT count(id) AS games FROM ({_serving_sql()}) s"
+
+SUM_RATINGS_SQL = (f"SELECT CAST(coalesce(sum(rating_count), 0) AS BIGINT) AS ratings "
+                   f"FROM ({_serving_sql()}) s")
+
+FILTERED_MAX_SQL = (f"SELECT max(hypes) FILTER (WHERE first_release_date > DATE '2026-03-03') "
+                    f"AS max_upcoming_hypes FROM ({_serving_sql()}) s")

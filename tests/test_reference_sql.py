@@ -92,6 +92,17 @@ def _landing_and_screen_cases():
          building_blocks.LEFT_JOIN_DEFAULT_KEY_SQL),
         ("epoch_to_date", building_blocks.epoch_to_date_release,
          building_blocks.EPOCH_TO_DATE_RELEASE_SQL),
+        ("left_lookup_join", building_blocks.left_lookup_join, building_blocks.LEFT_LOOKUP_JOIN_SQL),
+        ("inner_lookup_join", building_blocks.inner_lookup_join, building_blocks.INNER_LOOKUP_JOIN_SQL),
+        ("string_agg", building_blocks.string_agg, building_blocks.STRING_AGG_SQL),
+        ("split_first", building_blocks.split_first_load, building_blocks.SPLIT_FIRST_LOAD_SQL),
+        ("safe_cast", building_blocks.safe_cast_load, building_blocks.SAFE_CAST_LOAD_SQL),
+        ("default_if_null", building_blocks.default_if_null_status, building_blocks.DEFAULT_IF_NULL_STATUS_SQL),
+        ("lowercase", building_blocks.lowercase_titles, building_blocks.LOWERCASE_TITLES_SQL),
+        ("max_load_time", building_blocks.max_load_time, building_blocks.MAX_LOAD_TIME_SQL),
+        ("count_non_null", building_blocks.count_non_null, building_blocks.COUNT_NON_NULL_SQL),
+        ("sum_ratings", building_blocks.sum_ratings, building_blocks.SUM_RATINGS_SQL),
+        ("filtered_max", building_blocks.filtered_max, building_blocks.FILTERED_MAX_SQL),
     ]
 
 
