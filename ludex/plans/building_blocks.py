@@ -428,3 +428,42 @@ SUM_RATINGS_SQL = (f"SELECT CAST(coalesce(sum(rating_count), 0) AS BIGINT) AS ra
 
 FILTERED_MAX_SQL = (f"SELECT max(hypes) FILTER (WHERE first_release_date > DATE '2026-03-03') "
                     f"AS max_upcoming_hypes FROM ({_serving_sql()}) s")
+
+STAMP_LOAD_ID_SQL = api_pages.EXTRACT_API_PAGES_SQL
+LAND_PARQUET_SQL = api_pages.EXTRACT_API_PAGES_SQL
+SCAN_TABLE_SQL = models.SITE_POPULARITY_SQL
+MATERIALIZE_MODEL_SQL = models.STORE_POPULARITY_SQL
+OVERWRITE_TABLE_SQL = f"SELECT * FROM {_newest_sql('genres')}"
+SELECT_EXCEPT_SQL = f"SELECT * EXCLUDE (game_id) FROM ({models.STORE_POPULARITY_SQL}) s"
+SEARCH_TITLE_SQL = f"SELECT * FROM ({_serving_sql()}) s WHERE regexp_matches(lower(name), 'the')"
+FILTER_RANGE_SQL = f"SELECT * FROM ({_serving_sql()}) s WHERE rating BETWEEN 60 AND 80"
+FILTER_MINIMUM_SQL = f"SELECT * FROM ({_serving_sql()}) s WHERE rating_count >= 10"
+FILTER_FUTURE_SQL = (f"SELECT * FROM ({_serving_sql()}) s "
+                     f"WHERE first_release_date > DATE '2026-03-03'")
+STRUCT_FIELD_SQL = f"""
+SELECT id, CASE WHEN json_valid(cover) THEN json_extract_string(cover, '$.image_id') END
+  AS image_id
+FROM {_newest_sql('games')}
+"""
+URL_WITH_FALLBACK_SQL = f"""
+SELECT id, coalesce('{models.COVER_URL_PREFIX}' || (CASE WHEN json_valid(cover)
+         THEN json_extract_string(cover, '$.image_id') END) || '.jpg',
+       '{models.COVER_PLACEHOLDER_URL}') AS cover_url
+FROM {_newest_sql('games')}
+"""
+FORMAT_RATING_SQL = f"SELECT id, printf('%.1f', rating) AS rating_label FROM ({_serving_sql()}) s"
+FORMAT_DATES_SQL = f"""
+SELECT id, strftime(first_release_date, '%b %d, %Y') AS release_label,
+  strftime(load_timestamp, '%Y-%m-%d %H:%M UTC') AS update_label
+FROM ({_serving_sql()}) s
+"""
+EPOCH_TO_DATETIME_LOAD_SQL = f"""
+SELECT id, make_timestamp(TRY_CAST(split_part(_dlt_load_id, '.', 1) AS BIGINT) * 1000000)
+  AS load_timestamp
+FROM {_newest_sql('games')}
+"""
+CONDITIONAL_VALUE_VISITS_SQL = f"""
+SELECT game_id, CASE WHEN external_popularity_source = 121 AND popularity_type = 1 THEN value END
+  AS visits
+FROM {_newest_sql('popularity_primitives')}
+"""

@@ -103,6 +103,22 @@ def _landing_and_screen_cases():
         ("count_non_null", building_blocks.count_non_null, building_blocks.COUNT_NON_NULL_SQL),
         ("sum_ratings", building_blocks.sum_ratings, building_blocks.SUM_RATINGS_SQL),
         ("filtered_max", building_blocks.filtered_max, building_blocks.FILTERED_MAX_SQL),
+        ("stamp_load_id", building_blocks.stamp_load_id, building_blocks.STAMP_LOAD_ID_SQL),
+        ("land_parquet", building_blocks.land_parquet, building_blocks.LAND_PARQUET_SQL),
+        ("scan_table", building_blocks.scan_table, building_blocks.SCAN_TABLE_SQL),
+        ("materialize_model", building_blocks.materialize_model, building_blocks.MATERIALIZE_MODEL_SQL),
+        ("overwrite_table", building_blocks.overwrite_table, building_blocks.OVERWRITE_TABLE_SQL),
+        ("select_except", building_blocks.select_except, building_blocks.SELECT_EXCEPT_SQL),
+        ("search_title", building_blocks.search_title, building_blocks.SEARCH_TITLE_SQL),
+        ("filter_range", building_blocks.filter_range, building_blocks.FILTER_RANGE_SQL),
+        ("filter_minimum", building_blocks.filter_minimum, building_blocks.FILTER_MINIMUM_SQL),
+        ("filter_future", building_blocks.filter_future, building_blocks.FILTER_FUTURE_SQL),
+        ("struct_field", building_blocks.struct_field, building_blocks.STRUCT_FIELD_SQL),
+        ("url_with_fallback", building_blocks.url_with_fallback, building_blocks.URL_WITH_FALLBACK_SQL),
+        ("format_rating", building_blocks.format_rating, building_blocks.FORMAT_RATING_SQL),
+        ("format_dates", building_blocks.format_dates, building_blocks.FORMAT_DATES_SQL),
+        ("epoch_to_datetime", building_blocks.epoch_to_datetime_load, building_blocks.EPOCH_TO_DATETIME_LOAD_SQL),
+        ("conditional_value", building_blocks.conditional_value_visits, building_blocks.CONDITIONAL_VALUE_VISITS_SQL),
     ]
 
 
