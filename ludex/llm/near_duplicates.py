@@ -8,8 +8,8 @@ bands a pair at similarity 0.8 is missed with a chance below 1 in 100,000.
 
 Buckets give star-shaped candidate pairs: each member with the bucket's hub.
 Candidates are confirmed on the full shingle sets.  Members that the hub does
-not connect are then compared with the bucket's other components, so no link
-between different components is lost.  Equal sets collapse into one class
+not connect are then compared with the bucket's other components, where a
+parity sketch rules out distant pairs without ever losing a link.  Equal sets collapse into one class
 before any of this, so thousands of copies cost one row.
 """
 
@@ -29,6 +29,7 @@ from ludex.llm.storage import stored
 
 BINS = 512
 BAND = 8
+SKETCH_BITS = 2048
 _rng = np.random.Generator(np.random.PCG64(7))
 _ORDER = np.argsort(_rng.random((BINS, BINS)), axis=1).astype(np.int16)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(55)
@@ -59,6 +60,17 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each hash slot: whether an odd number of shingles falls there.
+
+    Two sketches never differ in more bits than their sets do in elements, so
+    a pair with too many differing bits can be ruled out without its sets.
+    """
+    slots = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
+                        minlength=SKETCH_BITS)
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
+
+
 def _fingerprint(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
@@ -66,16 +78,18 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
 def _signatures(size: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, prints, bands = [], [], []
+            counts, prints, bands, sketches = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), size)
                 counts.append(len(shingles))
                 prints.append(_fingerprint(shingles) if len(shingles) else None)
                 bands.append(band_keys(shingles).view(np.int64) if len(shingles) else [])
+                sketches.append(parity_sketch(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()),
-                 pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "class", "bands"])
+                 pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "class", "bands", "sketch"])
     return of
 
 
@@ -94,23 +108,60 @@ def _sets(size: int):
     return of
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, classes: DataFrame, size: int,
-               percent: int) -> DataFrame:
+def _shingle_sets(members: DataFrame, texts: DataFrame, classes: DataFrame,
+                  size: int) -> DataFrame:
+    """The full shingle set of every class in ``members``, read from one text each."""
+    wanted = classes.join(members.select("class").distinct(), "class").select(
+        "class", F.col("first_id").alias("_id"))
+    return stored(texts.join(wanted, texts.doc_id.eqNullSafe(wanted["_id"]))
+                  .select("class", "text")
+                  .mapInArrow(_sets(size), "class binary, shingles array<long>")
+                  .groupBy("class").agg(F.first("shingles").alias("shingles")), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of classes that are similar on their full sets."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = classes.join(named, "class").select("class", F.col("first_id").alias("_id"))
-    sets = (texts.join(wanted, texts.doc_id.eqNullSafe(wanted["_id"]))
-            .select("class", "text")
-            .mapInArrow(_sets(size), "class binary, shingles array<long>")
-            .groupBy("class").agg(F.first("shingles").alias("shingles")))
-    sets = stored(sets, "shingles")
     both = (pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("sb")), "b"))
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (both.select("a", "b", shared.alias("shared"),
-                        (F.size("sa") + F.size("sb")).alias("total"))
-            .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent)
-            .select("a", "b"))
+    similar = (both.select("a", "b", shared.alias("shared"),
+                           (F.size("sa") + F.size("sb")).alias("total"))
+               .where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent))
+    return stored(similar.select("a", "b"), "links")
+
+
+def _split_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several components, with their roots."""
+    rooted = members.select("bucket", "class", "n").join(
+        roots.withColumnRenamed("node", "class"), "class", "left").select(
+        "bucket", "class", "n", F.coalesce("root", "class").alias("root"))
+    split = (rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low <> high").select("bucket"))
+    return stored(rooted.join(split, "bucket"), "buckets")
+
+
+def _links(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join all classes of a bucket which links can join.
+
+    Every member is compared with its bucket's hub; what stays apart is then
+    compared across components, as far as the sketches leave it possible.
+    """
+    close = f"least(n, m) * 100 >= greatest(n, m) * {percent}"
+    hubs = members.groupBy("bucket").agg(F.min(F.struct("class", "n")).alias("hub")).select(
+        "bucket", F.col("hub.class").alias("b"), F.col("hub.n").alias("m"))
+    star = (members.join(hubs, "bucket").where("class <> b").where(close)
+            .select(F.col("class").alias("a"), "b").distinct())
+    links = _confirmed(star, sets, percent)
+    members = _split_buckets(members, connected_components(links))
+    members = stored(members.join(classes.select("class", "sketch"), "class"), "buckets")
+    others = members.select("bucket", F.col("class").alias("b"), F.col("n").alias("m"),
+                            F.col("root").alias("other_root"), F.col("sketch").alias("other"))
+    differing = " + ".join(f"bit_count(sketch[{i}] ^ other[{i}])" for i in range(SKETCH_BITS // 64))
+    alike = f"({differing}) * {100 + percent} <= (n + m) * {100 - percent}"
+    rest = (members.alias("l").join(others.alias("r"), F.expr(
+        f"l.bucket = r.bucket and root < other_root and {close} and {alike}"))
+        .select(F.col("class").alias("a"), "b").distinct())
+    return links.unionByName(_confirmed(stored(rest, "candidates"), sets, percent))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5,
@@ -132,33 +183,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5,
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(
         _signatures(shingle_words),
-        "doc_id long, n_shingles long, class binary, bands array<long>"), "signatures")
+        "doc_id long, n_shingles long, class binary, bands array<long>, "
+        "sketch array<long>"), "signatures")
     classes = stored(signed.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
-        F.first("bands").alias("bands")), "classes")
+        F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
     members = classes.select("class", "n", F.explode("bands").alias("bucket"))
-    hubs = (members.groupBy("bucket").agg(F.min("class").alias("hub"), F.max("class").alias("top"))
-            .where("hub <> top").select("bucket", "hub"))
-    crowded = stored(members.join(hubs, "bucket"), "buckets")
-    star = stored(crowded.where("class <> hub").select(
-        F.col("class").alias("a"), F.col("hub").alias("b")).distinct(), "candidates")
-    links = stored(_confirmed(star, texts, classes, shingle_words, percent), "links")
-    roots = connected_components(links)
-
-    rooted = crowded.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", "n", F.coalesce("root", "class").alias("root"))
-    split = (rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low <> high").select("bucket"))
-    open_members = stored(rooted.join(split, "bucket"), "open_buckets")
-    left, right = open_members.alias("l"), open_members.alias("r")
-    rest = (left.join(right, F.expr(
-        "l.bucket = r.bucket and l.root <> r.root and l.class > r.class "
-        f"and least(l.n, r.n) * 100 >= greatest(l.n, r.n) * {percent}"))
-        .select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
-        .join(star, ["a", "b"], "left_anti"))
-    more = stored(_confirmed(stored(rest, "candidates"), texts, classes, shingle_words, percent),
-                  "links")
-    roots = connected_components(links.unionByName(more))
+    shared = (members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+              .where("low <> high").select("bucket"))
+    members = stored(members.join(shared, "bucket"), "buckets")
+    sets = _shingle_sets(members, texts, classes, shingle_words)
+    roots = connected_components(_links(members, classes, sets, percent))
 
     groups = classes.select("class", "first_id").join(
         roots.withColumnRenamed("node", "class"), "class", "left").select(
