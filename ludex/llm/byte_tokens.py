@@ -22,6 +22,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.storage import stored
+
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768
@@ -99,8 +101,9 @@ def encode(documents: DataFrame, ranks_file: str, chunk: int = CHUNK,
     whole = (texts.where(F.coalesce(F.length("text"), F.lit(0)) <= chunk)
              .mapInArrow(_encode(ranks), f"doc_id {key}, ids array<int>"))
 
-    long = texts.where(F.length("text") > chunk).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    # Stored, as row numbers can differ each time a plan runs.
+    long = stored(texts.where(F.length("text") > chunk).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "long_texts")
     parts = long.select("row", "text", F.explode(F.expr(
         f"sequence(0, cast((length(text) - 1) div {chunk} as int))")).alias("part")).select(
         "row", "part", F.expr(f"substring(text, part * {chunk} + 1, {chunk + overlap})").alias("text"))

@@ -111,8 +111,8 @@ def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     return fit(good, unlabelled, prior) if len(good) and len(unlabelled) else None
 
 
-def score(documents: DataFrame, model) -> DataFrame:
-    """Add ``score``, the chance that the text is good, to ``documents``.
+def score(documents: DataFrame, model, column: str = "score") -> DataFrame:
+    """Add the chance that the text is good to ``documents`` as ``column``.
 
     An empty or null text gets the score of a text without any features; all
     texts get 1 if there is no model.
@@ -128,10 +128,10 @@ def score(documents: DataFrame, model) -> DataFrame:
                     z = features(text.as_py()) / scale @ weights[:-1] + weights[-1]
                     scores.append(float(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
+                                             [*batch.schema.names, column])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(of, f"{fields}, score double")
+    return documents.mapInArrow(of, f"{fields}, `{column}` double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,8 +26,10 @@ from tokenizers import Tokenizer
 from ludex.session import run_folder
 
 BLOCK = 512
-SHARD_TOKENS = 1 << 22
-KEPT_WORDS = 1_000_000
+SHARD_TOKENS = 1 << 20
+KEPT_WORDS = 700_000
+#: Texts that are split into words together.
+TEXTS = 200
 SCHEMA = ("shard long, first_id long, tokens long, width int, doc_ids array<long>, "
           "doc_tokens array<long>, planes binary")
 
@@ -109,35 +111,51 @@ class WaveletMatrix:
 
 
 class _Words:
-    """Ids of white-space separated words; each distinct word is encoded once."""
+    """Ids of texts by word; each distinct word is encoded once.
+
+    The tokenizer lower-cases, drops white space and never joins words across
+    it, nor a letter with a full stop or comma after it.
+    """
 
     def __init__(self, tokenizer: str):
         self._encoder = Tokenizer.from_str(tokenizer)
         self._encoder.encode_special_tokens = True
         self.width = max(self._encoder.get_vocab_size() - 1, 1).bit_length()
         self.dtype = np.uint16 if self.width <= 16 else np.uint32
-        self._known: dict[str, np.ndarray] = {}
-
-    def encode(self, text: str, end_id: int) -> np.ndarray:
-        """The ids of a text and the end id.
-
-        The tokenizer drops white space and never joins words across it.
-        """
-        words = pc.ascii_split_whitespace(pa.array([text], pa.large_string())).values
-        coded = words.dictionary_encode()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ends, self._ids = np.zeros(1, np.int64), np.empty(0, self.dtype)
+
+    def _learn(self, words: list[str]) -> None:
+        found = self._encoder.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(sizes))
+        self._ids = np.append(self._ids, np.array(found.ids, self.dtype))
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """The ids of each text, followed by the end id."""
+        # A fresh array: string functions misplace the texts of a slice.
+        texts = pc.ascii_lower(pa.array(texts.to_pylist(), pa.large_string()).fill_null(""))
+        split = pc.ascii_split_whitespace(
+            pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
+        coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self._known) > KEPT_WORDS:
-            self._known.clear()
+            self._forget()
         new = [w for w in distinct if w not in self._known]
-        for word, found in zip(new, self._encoder.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, self.dtype)
-        pieces = [self._known[w] for w in distinct] or [np.empty(0, self.dtype)]
-        sizes = np.array([len(p) for p in pieces])
-        order = coded.indices.to_numpy(zero_copy_only=False)
-        lengths = sizes[order]
-        shift = (np.cumsum(sizes) - sizes)[order] - (np.cumsum(lengths) - lengths)
-        places = np.repeat(shift, lengths) + np.arange(lengths.sum())
-        return np.append(np.concatenate(pieces)[places], self.dtype(end_id))
+        if new:
+            self._learn(new)
+        words = np.array([self._known[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+        starts = self._ends[words]
+        ends = np.cumsum(self._ends[words + 1] - starts)
+        begins = np.append(0, ends)[:-1]
+        ids = self._ids[np.repeat(starts - begins, ends - begins)
+                        + np.arange(ends[-1] if len(ends) else 0)]
+        cuts = np.append(0, ends)[np.append(0, np.cumsum(split.value_lengths().to_numpy()))]
+        return [np.append(ids[a:b], self.dtype(end_id)) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -163,10 +181,11 @@ def _write_shards(tokenizer: str, end_id: int):
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids.append(words.encode(text.as_py() or "", end_id))
-                doc_ids.append(doc_id)
-                size += len(ids[-1])
+            for low in range(0, len(batch), TEXTS):
+                some = batch.slice(low, TEXTS)
+                ids += words.encode(some.column("text"), end_id)
+                doc_ids += some.column("doc_id").to_pylist()
+                size += sum(len(x) for x in ids[-len(some):])
                 if size >= SHARD_TOKENS:
                     yield shard()
                     doc_ids, ids, number, size = [], [], number + 1, 0
