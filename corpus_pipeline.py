@@ -19,7 +19,9 @@ from ludex.llm.storage import stored
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("score") >= quality.GOOD_SCORE).drop("score")
+    column = "_".join(["score", *docs.columns])  # unlike any column of docs
+    return quality.score(docs, model, column).where(
+        F.col(column) >= quality.GOOD_SCORE).drop(column)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
