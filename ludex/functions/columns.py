@@ -143,5 +143,5 @@ def rating_label(c: str | Column) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
-    """Text that is empty or only white space (NULL stays NULL)."""
-    return F.regexp_like(_col(c), F.lit(r"^\s*$"))
+    """Text that is empty or only (Unicode) white space (NULL stays NULL)."""
+    return F.regexp_like(_col(c), F.lit(r"(?U)^\s*$"))

@@ -46,6 +46,7 @@ UPCOMING_SORTS = ("first_release_date", "hypes")
 class _Entry:
     frame: DataFrame
     loaded_at: float
+    application: str
 
 
 class ServingCache:
@@ -68,13 +69,16 @@ class ServingCache:
         with self._lock:
             entry = self._entries.get(key)
             now = self.clock()
+            application = spark.sparkContext.applicationId
+            if entry is not None and entry.application != application:
+                entry = None  # its session has ended, and its copy with it
             if entry is not None and now - entry.loaded_at < self.ttl:
                 return entry.frame
             if entry is not None:
                 entry.frame.unpersist()
             frame = (stored_dashboard(spark, root).select(*SERVING_COLUMNS)
                      .persist(StorageLevel.MEMORY_AND_DISK))
-            self._entries[key] = _Entry(frame, now)
+            self._entries[key] = _Entry(frame, now, application)
             return frame
 
     def invalidate(self, root: str | None = None) -> None:

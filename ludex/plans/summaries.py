@@ -28,7 +28,6 @@ DEFAULT_AS_OF = dt.date(2026, 3, 3)
 
 def current_games(cat: Catalog) -> DataFrame:
     """One row per game of the newest load: the latest version of it."""
-    cat.prefetch(GAMES, GENRES, PLATFORMS)
     return current_rows(cat.newest(GAMES))
 
 

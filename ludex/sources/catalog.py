@@ -17,7 +17,6 @@ loads, so it is the one thing collected to the driver; it yields
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
@@ -62,18 +61,6 @@ def load_number(load_id: str | None) -> Decimal | None:
     return value if value.is_finite() else None
 
 
-# Load listings of tables read from folders, by (path, listed data files).
-_LISTINGS: OrderedDict[tuple, list] = OrderedDict()
-_LISTINGS_KEPT = 64
-
-
-def _remember(key: tuple, loads: list) -> None:
-    _LISTINGS[key] = loads
-    _LISTINGS.move_to_end(key)
-    while len(_LISTINGS) > _LISTINGS_KEPT:
-        _LISTINGS.popitem(last=False)
-
-
 @dataclass(frozen=True)
 class Load:
     """One load of a table: its numeric value, the id texts and row count."""
@@ -133,30 +120,12 @@ class Catalog:
             raise KeyError(f"table {name!r} was not given and the catalog has no folder")
         return self._loads[name]
 
-    def _listing_key(self, name: str) -> tuple | None:
-        """The table's path and the data files Spark lists for it, when the
-        table is read from the folder (None for tables given as DataFrames)."""
-        if name in self._given:
-            return None
-        return (self.path(name), tuple(sorted(self.table(name).inputFiles())))
-
     def prefetch(self, *names: str) -> Catalog:
         """List the loads of several tables in one job: their grouped counts
         are stacked, so the scans run side by side and share one shuffle.
-
-        Listings are remembered per table path and set of data files, so a
-        later query over unchanged files reuses them; a write by Spark adds or
-        replaces files, which changes the key.
+        A catalog lists each table once; a new catalog sees new data.
         """
         todo = [n for n in dict.fromkeys(names) if n not in self._loads and self.has(n)]
-        keys = {}
-        for n in list(todo):
-            key = self._listing_key(n)
-            if key is not None and key in _LISTINGS:
-                self._loads[n] = _LISTINGS[key]
-                todo.remove(n)
-            else:
-                keys[n] = key
         if not todo:
             return self
         counted = None
@@ -175,8 +144,6 @@ class Catalog:
                      sum(r["count"] for r in group))
                 for number, group in sorted(grouped[n].items())
             ]
-            if keys.get(n) is not None:
-                _remember(keys[n], self._loads[n])
         return self
 
     def newest_load(self, name: str) -> Load | None:

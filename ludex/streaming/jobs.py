@@ -38,6 +38,12 @@ POPULARITY_COLUMNS = ["id", "game_id", "external_popularity_source", "popularity
                       "calculated_at", "updated_at", LOAD_ID]
 
 
+def _is_folder(spark: SparkSession, source: str) -> bool:
+    """Whether a table's path is a folder of files, as its files' paths show."""
+    files = spark.read.parquet(source).inputFiles()
+    return not files or f"/{posixpath.basename(source.rstrip('/'))}/" in files[0]
+
+
 def stream_of(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files read as a stream with their schema.
 
@@ -46,7 +52,7 @@ def stream_of(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     belong to the table.
     """
     folder, pattern = source, None
-    if source.endswith(".parquet") or "*" in posixpath.basename(source):
+    if "*" in posixpath.basename(source) or not _is_folder(spark, source):
         folder, pattern = posixpath.dirname(source), posixpath.basename(source)
     batch_reader = spark.read
     reader = spark.readStream
@@ -69,27 +75,35 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+COMPLETE = "epoch INT, attempt STRING"
+
+
 def epoch_sink(folder: str, reduce: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``reduce(batch)`` into a new
-    ``<folder>/epoch=<batch id>/attempt=<id>`` folder.  A batch replayed after
-    a failure writes the same rows again under another attempt; readers keep
-    one attempt per batch, so nothing is doubled and nothing is deleted."""
+    ``<folder>/epoch=<batch id>/attempt=<id>`` folder.  An attempt counts once
+    it is complete and noted under ``<folder>-complete``.  A batch replayed
+    after a failure writes its rows again under another attempt; readers keep
+    one complete attempt per batch, so nothing is doubled, cut or deleted."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         (reduce(batch).write.mode("errorifexists")
          .parquet(posixpath.join(folder, f"epoch={epoch_id}", f"attempt={attempt}")))
+        (batch.sparkSession.createDataFrame([(epoch_id, attempt)], COMPLETE).coalesce(1)
+         .write.mode("append").parquet(f"{folder}-complete"))
     return write
 
 
 def _epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows written by ``epoch_sink``: one attempt per batch (the first)."""
+    """The rows written by ``epoch_sink``: the first complete
+    attempt of each batch."""
     full = f"{schema}, attempt STRING"
     try:
         rows = spark.read.schema(full).parquet(folder)
+        complete = spark.read.schema(COMPLETE).parquet(f"{folder}-complete")
     except Exception:
         return spark.createDataFrame([], schema)
     # One row per attempt folder: as many as batches were run.
-    first = rows.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+    first = complete.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
@@ -213,8 +227,10 @@ def start_page_landing(spark: SparkSession, source: str, work: str,
     replayed batch lands nothing twice."""
     def records(batch: DataFrame) -> DataFrame:
         pages = page_versions(batch)
-        return api_pages.page_records(pages, keep=("resource", "request_offset", "fetched_at",
-                                                   "request_id"))
+        page = ("resource", "request_offset", "fetched_at", "request_id")
+        # A row without record for each page, so that an empty page also counts.
+        return api_pages.page_records(pages, keep=page).unionByName(
+            pages.select(*page, F.lit(None).cast("string").alias("record")))
     return (stream_of(spark, source, max_files_per_trigger).writeStream
             .foreachBatch(epoch_sink(posixpath.join(work, "pages"), records))
             .option("checkpointLocation", posixpath.join(work, "checkpoint"))
@@ -231,8 +247,8 @@ def landed_page_records(spark: SparkSession, work: str) -> DataFrame:
     chosen = (landed.join(latest, ["resource", "request_offset"])
               .where(F.struct("fetched_at", "request_id") == F.col("_latest")))
     first_epoch = chosen.groupBy("resource", "request_offset").agg(F.min("epoch").alias("epoch"))
-    return chosen.join(first_epoch, ["resource", "request_offset", "epoch"]).select(
-        "resource", "request_offset", "record")
+    return chosen.join(first_epoch, ["resource", "request_offset", "epoch"]).where(
+        "record is not null").select("resource", "request_offset", "record")
 
 
 def stream_land_api_pages(spark: SparkSession, root: str,
