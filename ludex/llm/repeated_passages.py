@@ -8,7 +8,8 @@ one.  Of all positions, only anchors enter the first round: the smallest
 ``GRAM``-byte rank of each window of ``LENGTH`` bytes, which equal windows share
 wherever they stand.  And the windows of one anchor are first ranked together,
 as one longer string; only where these strings differ around a shared anchor,
-as at the edges of a copy, are windows ranked one by one.
+as at the edges of a copy, are they ranked in smaller parts, and one by one in
+the end.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from ludex.llm.hashing import SpanHashes
 from ludex.llm.storage import stored
 
 GRAM = 16
+#: Windows that are ranked together where those of a whole anchor differ.
+PART = 6
 
 
 def anchored_runs(spans: SpanHashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,6 +49,17 @@ def anchored_runs(spans: SpanHashes, length: int) -> tuple[np.ndarray, np.ndarra
     return ranks[anchors[first]], first, np.append(first[1:], len(anchors)) - 1
 
 
+def _ranked_runs(doc_id: int, own: int, whole: np.ndarray, ranks: np.ndarray,
+                 first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    """Rows for Spark to sort; what a document's rows share comes first, as that
+    compresses best."""
+    marks = whole >> np.uint64(32) << np.uint64(32) | np.uint64(own)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(ranks), doc_id)), pa.array(marks.view(np.int64)),
+         pa.array(ranks.view(np.int64)), pa.array(first << 8 | last - first)],
+        ["doc_id", "marks", "rank", "run"])
+
+
 def _runs(length: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,11 +69,8 @@ def _runs(length: int):
                 ranks, first, last = anchored_runs(spans, length)
                 if not len(ranks):
                     continue
-                whole = spans.of(first, last + length) >> np.uint64(32) << np.uint64(32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranks.view(np.int64)), pa.array(np.full(len(ranks), doc_id)),
-                     pa.array((whole | np.uint64(own)).view(np.int64)),
-                     pa.array(first << 8 | last - first)], ["rank", "doc_id", "marks", "run"])
+                whole = spans.of(first, last + length)
+                yield _ranked_runs(doc_id, own, whole, ranks, first, last)
     return of
 
 
@@ -72,24 +83,50 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "own", "packed"])
 
 
-def _windows(length: int):
+def parts_of(spans: SpanHashes, runs: np.ndarray, length: int,
+             width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs cut into parts of up to ``width`` windows: rank, first and last start.
+
+    Cuts lie at fixed distances from a run's anchor, so equal windows fall into
+    the same part; its rank is that of the bytes which all windows there share.
+    """
+    first, sizes = runs >> 8, (runs & 255) + 1
+    reach = length - GRAM
+    grams = spans.windows(GRAM)[first[:, None] + np.arange(reach + 1)]
+    origin = np.repeat(first + grams.argmin(axis=1) - reach, sizes)
+    starts = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    low = origin + (starts - origin) // width * width
+    run = np.repeat(np.arange(len(runs)), sizes)
+    new = np.flatnonzero((np.diff(low, prepend=-1 - length) != 0) | (np.diff(run, prepend=-1) != 0))
+    last = starts[np.append(new[1:], len(starts)) - 1]
+    return spans.of(low[new] + width - 1, low[new] + length), starts[new], last
+
+
+def _parts(length: int, width: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, own, packed, runs in zip(*(batch.column(c) for c in (
                     "doc_id", "own", "packed", "runs"))):
                 spans = SpanHashes(zstandard.decompress(packed.as_py()))
-                runs = runs.values.to_numpy()
-                sizes = (runs & 255) + 1
-                starts = np.repeat((runs >> 8) - (np.cumsum(sizes) - sizes), sizes) + np.arange(
-                    sizes.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(spans.of(starts, starts + length).view(np.int64)),
-                     pa.array(np.full(len(starts), doc_id.as_py())),
-                     pa.array(np.full(len(starts), own.as_py())),
-                     pa.array(starts << 8)], ["rank", "doc_id", "own", "run"])
+                ranks, first, last = parts_of(spans, runs.values.to_numpy(), length, width)
+                yield _ranked_runs(doc_id.as_py(), own.as_py(), spans.of(first, last + length),
+                                   ranks, first, last)
     return of
 
 
+def _shared(runs: DataFrame) -> DataFrame:
+    """Runs whose rank occurs in several documents and that are ``repeated`` from
+    an earlier one as a whole, or may be in part."""
+    rank, string = Window.partitionBy("rank"), Window.partitionBy("rank", "whole")
+    return (runs.repartition("rank").withColumn("whole", F.shiftright("marks", 32))
+            .withColumns({"low": F.min("doc_id").over(rank), "high": F.max("doc_id").over(rank),
+                          "one": F.min("whole").over(rank), "other": F.max("whole").over(rank),
+                          "source": F.min("doc_id").over(string)})
+            .where("low < high and (source < doc_id or one <> other)")
+            .select("doc_id", F.col("marks").bitwiseAND(F.lit(0xFFFFFFFF)).alias("own"), "run",
+                    (F.col("source") < F.col("doc_id")).alias("repeated")))
+
+
 def removed_spans(size: int, runs: np.ndarray, length: int) -> np.ndarray:
     """Maximal spans (start, end) covered by the windows of ``runs``."""
     change = np.zeros(size + 1, np.int64)
@@ -130,26 +167,19 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError(f"length must lie between {GRAM} and 256")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.hash("text").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)).alias("own"), "text")
-    runs = texts.where(f"doc_id is not null and octet_length(text) >= {length}").mapInArrow(
-        _runs(length), "rank long, doc_id long, marks long, run long")
-    anchor, string = Window.partitionBy("rank"), Window.partitionBy("rank", "whole")
-    ranked = (runs.repartition("rank").withColumn("whole", F.shiftright("marks", 32))
-              .withColumns({"low": F.min("doc_id").over(anchor), "high": F.max("doc_id").over(anchor),
-                            "one": F.min("whole").over(anchor), "other": F.max("whole").over(anchor),
-                            "source": F.min("doc_id").over(string)})
-              .where("low < high and (source < doc_id or one <> other)"))
-    ranked = stored(ranked.select("doc_id", F.col("marks").bitwiseAND(F.lit(0xFFFFFFFF)).alias("own"), "run",
-                                  (F.col("source") < F.col("doc_id")).alias("repeated")), "runs")
-
+    schema = "doc_id long, marks long, rank long, run long"
+    found = stored(_shared(texts.where(
+        f"doc_id is not null and octet_length(text) >= {length}").mapInArrow(_runs(length), schema)),
+        "runs")
     packed = texts.mapInArrow(_pack, "doc_id long, own long, packed binary")
-    edges = ranked.where("not repeated").groupBy("doc_id", "own").agg(
-        F.collect_set("run").alias("runs"))
-    windows = packed.join(edges, ["doc_id", "own"]).mapInArrow(
-        _windows(length), "rank long, doc_id long, own long, run long")
-    single = windows.withColumn("source", F.min("doc_id").over(anchor)).where("source < doc_id")
-    repeats = ranked.where("repeated").select("doc_id", "own", "run").unionByName(
-        single.select("doc_id", "own", "run")).groupBy("doc_id", "own").agg(
-        F.collect_set("run").alias("runs"))
+    by_document = lambda runs: runs.groupBy("doc_id", "own").agg(F.collect_set("run").alias("runs"))
+    repeats = found.where("repeated")
+    for width in (PART, 1):
+        unclear = by_document(found.where("not repeated"))
+        found = _shared(packed.join(unclear, ["doc_id", "own"]).mapInArrow(
+            _parts(length, width), schema))
+        repeats = repeats.unionByName(found.where("repeated"))
+    repeats = by_document(repeats)
     return packed.join(repeats, ["doc_id", "own"], "left").mapInArrow(
         _cleaned(length), "doc_id long, n_bytes long, "
         "removed array<struct<start: long, stop: long>>, kept binary")

@@ -68,22 +68,43 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
-def test_repeated_bytes_match_a_direct_search(docs, none):
-    rows = [(i, (t or "").encode()) for i, t, *_ in _rows()]
+def _without_repeats(rows: list[tuple]) -> collections.Counter:
+    """What stays of every (doc_id, text), by comparing all strings of 50 bytes."""
     expected = collections.Counter()
+    first: dict[bytes, int] = {}
+    rows = [(i, (t or "").encode()) for i, t in rows]
+    for i, text in sorted((r for r in rows if r[0] is not None), reverse=True):
+        first.update((text[k:k + 50], i) for k in range(len(text) - 49))
     for i, text in rows:
-        earlier = {t[k:k + 50] for j, t in rows if None not in (i, j) and j < i
-                   for k in range(len(t) - 49)}
         covered = bytearray(len(text))
         for k in range(len(text) - 49):
-            if text[k:k + 50] in earlier:
+            if i is not None and first[text[k:k + 50]] < i:
                 covered[k:k + 50] = b"\1" * 50
         expected[(i, len(text), bytes(b for b, c in zip(text, covered) if not c))] += 1
+    return expected
+
+
+def test_repeated_bytes_match_a_direct_search(docs, none):
     got = repeated_passages.without_repeats(docs).collect()
-    assert collections.Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == expected
+    assert collections.Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == (
+        _without_repeats([r[:2] for r in _rows()]))
     assert repeated_passages.without_repeats(none).count() == 0
 
 
+def test_repeated_bytes_of_spliced_texts(spark):
+    """Pieces of 20 to 120 characters, cut anywhere from a few sources."""
+    pick = random.Random(11)
+    sources = [_prose(20 + k, 60) for k in range(4)] + ["ab" * 150]
+    rows = []
+    for i in range(150):
+        cuts = [(pick.choice(sources), pick.randrange(180), pick.randint(20, 120)) for _ in range(9)]
+        rows.append((i, "".join(text[at:at + size] for text, at, size in cuts)))
+    got = repeated_passages.without_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert collections.Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == (
+        _without_repeats(rows))
+
+
 def test_byte_tokens_round_trip_in_small_chunks(docs, none):
     with open(RANKS, "rb") as file:
         plain: tiktoken.Encoding = byte_tokens._encoding(file.read())
