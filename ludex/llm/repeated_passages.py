@@ -29,6 +29,8 @@ from ludex.llm.storage import stored
 GRAM = 16
 #: Windows that are ranked together where those of a whole anchor differ.
 PART = 6
+#: Rows and bytes that Python hands to Spark together.
+BATCH_ROWS, BATCH_BYTES = 50_000, 4_000_000
 
 
 def anchored_runs(spans: SpanHashes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,29 +51,39 @@ def anchored_runs(spans: SpanHashes, length: int) -> tuple[np.ndarray, np.ndarra
     return ranks[anchors[first]], first, np.append(first[1:], len(anchors)) - 1
 
 
-def _ranked_runs(doc_id: int, own: int, whole: np.ndarray, ranks: np.ndarray,
-                 first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-    """Rows for Spark to sort; what a document's rows share comes first, as that
-    compresses best."""
-    marks = whole >> np.uint64(32) << np.uint64(32) | np.uint64(own)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(ranks), doc_id)), pa.array(marks.view(np.int64)),
-         pa.array(ranks.view(np.int64)), pa.array(first << 8 | last - first)],
-        ["doc_id", "marks", "rank", "run"])
+def _ranked_runs(documents: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows for Spark to sort, from ``doc_id``, ``own``, ``whole``, ``ranks``,
+    ``first`` and ``last`` of each document.
+
+    What a document's rows share comes first, as that compresses best.
+    """
+    rows, size = [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
+                                          ["doc_id", "marks", "rank", "run"])
+
+    for doc_id, own, whole, ranks, first, last in documents:
+        marks = whole >> np.uint64(32) << np.uint64(32) | np.uint64(own)
+        rows.append((np.full(len(ranks), doc_id), marks.view(np.int64), ranks.view(np.int64),
+                     first << 8 | last - first))
+        size += len(ranks)
+        if size >= BATCH_ROWS:
+            yield batch()
+            rows, size = [], 0
+    if rows:
+        yield batch()
 
 
 def _runs(length: int):
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for doc_id, own, text in zip(batch.column("doc_id").to_pylist(),
                                          batch.column("own").to_pylist(), batch.column("text")):
                 spans = SpanHashes(text.as_py().encode())
                 ranks, first, last = anchored_runs(spans, length)
-                if not len(ranks):
-                    continue
-                whole = spans.of(first, last + length)
-                yield _ranked_runs(doc_id, own, whole, ranks, first, last)
-    return of
+                yield doc_id, own, spans.of(first, last + length), ranks, first, last
+    return lambda batches: _ranked_runs(of(batches))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +115,15 @@ def parts_of(spans: SpanHashes, runs: np.ndarray, length: int,
 
 
 def _parts(length: int, width: int):
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for doc_id, own, packed, runs in zip(*(batch.column(c) for c in (
-                    "doc_id", "own", "packed", "runs"))):
+            for doc_id, own, packed, runs in zip(
+                    batch.column("doc_id").to_pylist(), batch.column("own").to_pylist(),
+                    batch.column("packed"), batch.column("runs")):
                 spans = SpanHashes(zstandard.decompress(packed.as_py()))
                 ranks, first, last = parts_of(spans, runs.values.to_numpy(), length, width)
-                yield _ranked_runs(doc_id.as_py(), own.as_py(), spans.of(first, last + length),
-                                   ranks, first, last)
-    return of
+                yield doc_id, own, spans.of(first, last + length), ranks, first, last
+    return lambda batches: _ranked_runs(of(batches))
 
 
 def _shared(runs: DataFrame) -> DataFrame:
@@ -119,6 +131,7 @@ def _shared(runs: DataFrame) -> DataFrame:
     an earlier one as a whole, or may be in part."""
     rank, string = Window.partitionBy("rank"), Window.partitionBy("rank", "whole")
     return (runs.repartition("rank").withColumn("whole", F.shiftright("marks", 32))
+            .sortWithinPartitions("rank", "whole")  # serves both windows
             .withColumns({"low": F.min("doc_id").over(rank), "high": F.max("doc_id").over(rank),
                           "one": F.min("whole").over(rank), "other": F.max("whole").over(rank),
                           "source": F.min("doc_id").over(string)})
@@ -138,18 +151,34 @@ def removed_spans(size: int, runs: np.ndarray, length: int) -> np.ndarray:
 
 def _cleaned(length: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, sizes, spans, texts, waiting = [], [], [], [], 0
+
+        def cleaned() -> pa.RecordBatch:
+            ends = np.cumsum([0, *map(len, spans)], dtype=np.int32)
+            start, stop = np.concatenate(spans).T
+            removed = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+                [pa.array(start), pa.array(stop)], ["start", "stop"]))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), removed,
+                 pa.array(texts, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+
         for batch in batches:
-            for doc_id, packed, runs in zip(*(batch.column(c) for c in ("doc_id", "packed", "runs"))):
+            for doc_id, packed, runs in zip(batch.column("doc_id").to_pylist(),
+                                            batch.column("packed"), batch.column("runs")):
                 raw = zstandard.decompress(packed.as_py())
                 found = (removed_spans(len(raw), runs.values.to_numpy(), length)
                          if runs.is_valid else np.empty((0, 2), np.int64))
                 edges = [0, *found.ravel().tolist(), len(raw)]
-                kept = b"".join(raw[a:b] for a, b in zip(edges[0::2], edges[1::2]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id.as_py()], pa.int64()), pa.array([len(raw)], pa.int64()),
-                     pa.array([[{"start": a, "stop": b} for a, b in found.tolist()]], pa.list_(
-                         pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-                     pa.array([kept], pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+                doc_ids.append(doc_id)
+                sizes.append(len(raw))
+                spans.append(found)
+                texts.append(b"".join(raw[a:b] for a, b in zip(edges[0::2], edges[1::2])))
+                waiting += len(raw) + 100
+                if waiting >= BATCH_BYTES:
+                    yield cleaned()
+                    doc_ids, sizes, spans, texts, waiting = [], [], [], [], 0
+        if doc_ids:
+            yield cleaned()
     return of
 
 
