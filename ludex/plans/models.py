@@ -34,8 +34,11 @@ from ludex.sources.catalog import (
     PLATFORMS,
     POPULARITY,
     Catalog,
+    load_number,
 )
 
+DASHBOARD_SOURCES = (GAMES, POPULARITY, GENRES, PLATFORMS, GAME_TYPES, GAME_STATUSES)
+
 # Popularity source ids and the metric codes each pivot keeps, in output order.
 SITE_SOURCE = 121
 SITE_SCORES = [
@@ -184,7 +187,7 @@ def games_dashboard_of(cat: Catalog, cover_prefix: str = COVER_URL_PREFIX,
     are aggregated per game before they are joined, each side is already
     partitioned by game id, and the final DISTINCT reuses that partitioning.
     """
-    cat.prefetch(GAMES, POPULARITY, GENRES, PLATFORMS, GAME_TYPES, GAME_STATUSES)
+    cat.prefetch(*DASHBOARD_SOURCES)
     games = cat.newest(GAMES)
     types = cat.lookup(GAME_TYPES).select(F.col("id").alias("_type_id"),
                                           F.col("type").alias("game_type_name"))
@@ -253,16 +256,32 @@ def games_dashboard(spark: SparkSession, root: str) -> DataFrame:
     from ludex.plans import serving
 
     cat = Catalog(spark, root)
-    stored = _store_model(store_for(spark, root), "games_dashboard", games_dashboard_of(cat))
+    stored = store_for(spark, root).overwrite(
+        "games_dashboard", games_dashboard_of(cat), MODEL_DESCRIPTIONS["games_dashboard"],
+        COLUMN_DESCRIPTIONS["games_dashboard"], source_loads=newest_loads(cat))
     serving.CACHE.invalidate(root)
     return stored
 
 
+def newest_loads(cat: Catalog) -> dict[str, str]:
+    """The newest load of each table that the dashboard reads."""
+    cat.prefetch(*DASHBOARD_SOURCES)
+    return {t: load.id for t in DASHBOARD_SOURCES if (load := cat.newest_load(t))}
+
+
 def stored_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """The stored dashboard of a catalog, built first if it is not stored yet."""
+    """The stored dashboard of a catalog.
+
+    It is built first if it is not stored yet, or if a table that it reads has a
+    newer load than the one it was built from.
+    """
     store = store_for(spark, root)
     if store.exists("games_dashboard"):
-        return store.read("games_dashboard")
+        used = store.source_loads("games_dashboard")
+        landed = newest_loads(Catalog(spark, root))
+        if all(t in used and load_number(used[t]) >= load_number(load)
+               for t, load in landed.items()):
+            return store.read("games_dashboard")
     return games_dashboard(spark, root)
 
 

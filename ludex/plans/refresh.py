@@ -163,26 +163,24 @@ def finished_markers(spark: SparkSession, folders: Mapping[str, str], load_id: s
             .withColumn("updated_at", F.current_timestamp()))
 
 
-def landed_listing(spark: SparkSession, folders: Mapping[str, str], load_id: str) -> DataFrame:
-    """Listing rows for freshly landed folders: their data files and a
-    ``_SUCCESS`` entry each (the writes above committed)."""
-    parts = []
-    for table, folder in folders.items():
-        files = (spark.read.format("binaryFile").load(folder)
-                 .select(F.col("path"), F.lit(table).alias("table_name"),
-                         F.lit(load_id).alias("load_id"),
-                         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                         F.col("modificationTime").alias("updated_at"),
-                         F.col("length").alias("size_bytes")))
-        done = files.limit(1).select(
-            F.concat(F.lit(folder.rstrip("/") + "/"), F.lit(SUCCESS_FILE)).alias("path"),
-            "table_name", "load_id", F.lit(SUCCESS_FILE).alias("file_name"),
-            F.current_timestamp().alias("updated_at"), F.lit(0).cast("bigint").alias("size_bytes"))
-        parts += [files, done]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def rebuild_models(store: TableStore) -> dict[str, DataFrame]:
+    """Rebuild the three models from the source tables loaded into ``store``."""
+    loaded = {t: store.read(t) for t in LANDED_TABLES if store.exists(t)}
+    # Stored sources hold one load each; cover is turned back to JSON text so
+    # the models read the same shape as the landed tables.
+    loaded[GAMES] = loaded[GAMES].withColumn("cover", F.to_json("cover"))
+    sources = Catalog(store.spark, tables=loaded)
+    built = {
+        "site_popularity": models.site_popularity_of(sources),
+        "store_popularity": models.store_popularity_of(sources),
+        "games_dashboard": models.games_dashboard_of(sources),
+    }
+    loads = models.newest_loads(sources)
+    return run_concurrently({
+        name: (lambda name=name, df=df: store.overwrite(
+            name, df, models.MODEL_DESCRIPTIONS[name], models.COLUMN_DESCRIPTIONS[name],
+            source_loads=loads))
+        for name, df in built.items()})
 
 
 def refresh_catalog(spark: SparkSession, root: str,
@@ -212,21 +210,7 @@ def refresh_catalog(spark: SparkSession, root: str,
               for t, lid in chosen_ids.items()}
     report = load_source_tables_into(store, cat, chosen)
 
-    loaded = {t: store.read(t) for t, c in chosen.items() if store.exists(t)}
-    # Stored sources hold one load each; cover is parsed back to JSON text so
-    # the models read the same shape as the landed tables.
-    if GAMES in loaded:
-        loaded[GAMES] = loaded[GAMES].withColumn("cover", F.to_json("cover"))
-    sources = Catalog(spark, tables=loaded)
-    built = {
-        "site_popularity": models.site_popularity_of(sources),
-        "store_popularity": models.store_popularity_of(sources),
-        "games_dashboard": models.games_dashboard_of(sources),
-    }
-    stored = run_concurrently({
-        name: (lambda name=name, df=df: store.overwrite(
-            name, df, models.MODEL_DESCRIPTIONS[name], models.COLUMN_DESCRIPTIONS[name]))
-        for name, df in built.items()})
+    stored = rebuild_models(store)
     if store.location == store_for(spark, root).location:
         serving.CACHE.invalidate(root)
     checks = model_data_checks_of(stored).collect()

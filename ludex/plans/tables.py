@@ -23,6 +23,9 @@ from pyspark.sql.types import StructField, StructType
 
 from ludex.session import shared_dir
 
+# Prefix of the table properties that name the loads a table was built from.
+SOURCE_LOAD = "source_load."
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -63,10 +66,14 @@ class TableStore:
     def overwrite(self, name: str, df: DataFrame, description: str | None = None,
                   column_descriptions: Mapping[str, str] | None = None,
                   partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  options: Mapping[str, str] | None = None) -> DataFrame:
+                  options: Mapping[str, str] | None = None,
+                  source_loads: Mapping[str, str] | None = None) -> DataFrame:
         """Replace a table's contents with ``df`` (new columns accepted) and
         return the stored table.
 
+        ``source_loads`` names the load of each table that ``df`` was built from;
+        :meth:`source_loads` returns them.
+
         Descriptions of columns that the table does not have are rejected.
         """
         column_descriptions = dict(column_descriptions or {})
@@ -80,11 +87,17 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(version)
         self._register(name, version, df.schema, description, column_descriptions,
-                       partition_by, fmt)
+                       partition_by, fmt, source_loads or {})
         return self.read(name)
 
+    def source_loads(self, name: str) -> dict[str, str]:
+        """The loads a table was built from, by source table."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return {r["key"].removeprefix(SOURCE_LOAD): r["value"] for r in rows
+                if r["key"].startswith(SOURCE_LOAD)}
+
     def _register(self, name, version, schema: StructType, description,
-                  column_descriptions, partition_by, fmt) -> None:
+                  column_descriptions, partition_by, fmt, source_loads) -> None:
         qualified = self.qualified(name)
         fields = [StructField(f.name, f.dataType, f.nullable,
                               {**f.metadata, "comment": column_descriptions[f.name]}
@@ -105,6 +118,9 @@ class TableStore:
         ddl += f" LOCATION {_quote(version)}"
         if description:
             ddl += f" COMMENT {_quote(description)}"
+        if source_loads:
+            ddl += " TBLPROPERTIES (" + ", ".join(
+                f"{_quote(SOURCE_LOAD + t)} = {_quote(load)}" for t, load in source_loads.items()) + ")"
         self.spark.sql(ddl)
         if partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {qualified}")

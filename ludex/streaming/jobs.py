@@ -288,17 +288,18 @@ def start_refresh_watch(spark: SparkSession, source: str, work: str,
 
 def stream_refresh_on_new_load(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the catalog whenever the listing shows a newly finished load:
-    the source tables are reloaded and the models rebuilt (into this run's
+    the source tables are reloaded and the three models rebuilt (into this run's
     own store) once per batch that finishes a load.  Returns the refreshes."""
     from ludex.plans import models
-    from ludex.plans.refresh import ChosenLoad, choose_loads, load_source_tables_into
+    from ludex.plans.refresh import (
+        ChosenLoad, choose_loads, load_source_tables_into, rebuild_models,
+    )
     from ludex.plans.tables import TableStore
-    from ludex.sources.catalog import GAMES, Catalog
+    from ludex.sources.catalog import Catalog
 
     work = run_folder(spark, "refresh-watch")
     store = TableStore(spark, posixpath.join(work, "warehouse"),
                        "ludex_watch_" + posixpath.basename(work))
-    cat = Catalog(spark, root)
     log: list[tuple] = []
 
     def refresh(pairs, epoch_id):
@@ -307,14 +308,10 @@ def stream_refresh_on_new_load(spark: SparkSession, root: str) -> DataFrame:
                               F.lit(0).cast("bigint").alias("size_bytes"),
                               F.lit(None).cast("timestamp").alias("updated_at"))
         chosen = {t: ChosenLoad(t, lid) for t, lid in choose_loads(seen).items()}
-        load_source_tables_into(store, cat, chosen)
-        if store.exists(GAMES):
-            tables = {t: store.read(t) for t in chosen if store.exists(t)}
-            tables[GAMES] = tables[GAMES].withColumn("cover", F.to_json("cover"))
-            sources = Catalog(spark, tables=tables)
-            store.overwrite("games_dashboard", models.games_dashboard_of(sources),
-                            models.MODEL_DESCRIPTIONS["games_dashboard"],
-                            models.COLUMN_DESCRIPTIONS["games_dashboard"])
+        # A new catalog for each batch, as loads land while this runs.
+        load_source_tables_into(store, Catalog(spark, root), chosen)
+        if all(store.exists(t) for t in models.DASHBOARD_SOURCES):
+            rebuild_models(store)
         for table, load_id in sorted(pairs):
             log.append((epoch_id, table, load_id, chosen[table].load_id if table in chosen else None))
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from ludex.plans import history, summaries
-from ludex.plans.tables import TableStore
+from ludex.plans import history, models, refresh, serving, summaries
+from ludex.plans.tables import TableStore, store_for
+from ludex.sources.api_pages import FETCH_LOAD_ID
 from ludex.sources.catalog import GAMES, Catalog
 from ludex.streaming import jobs
 
@@ -82,3 +85,38 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
 def test_games_alone_are_enough_for_a_rating_histogram(spark, sf001, tmp_path):
     shutil.copy(f"{sf001}/games.parquet", tmp_path / "games.parquet")
     assert summaries.rating_histogram(spark, str(tmp_path)).count() > 0
+
+
+def test_a_newer_load_rebuilds_the_stored_dashboard(spark, sf001, tmp_path):
+    root = str(tmp_path / "landed")
+    shutil.copytree(sf001, root)
+    before = models.stored_dashboard(spark, root).count()
+    assert models.stored_dashboard(spark, root).inputFiles() == (
+        models.stored_dashboard(spark, root).inputFiles())
+    games = pq.read_table(f"{root}/games.parquet")
+    place = games.schema.get_field_index("_dlt_load_id")
+    ids = pa.array(["1999999999.5"] * 5, games.schema.field(place).type)
+    newer = games.slice(0, 5).set_column(place, games.schema.field(place), ids)
+    pq.write_table(pa.concat_tables([games, newer]), f"{tmp_path}/games.parquet")
+    shutil.copy(f"{tmp_path}/games.parquet", f"{root}/games.parquet")
+    spark.catalog.refreshByPath(f"{root}/games.parquet")
+    assert models.stored_dashboard(spark, root).count() <= 5 < before
+
+
+def test_a_refresh_of_the_served_tables_reaches_the_screens(spark, sf001, tmp_path):
+    root = str(tmp_path / "landed")
+    shutil.copytree(sf001, root)
+    serving.serving_frame(spark, root).count()
+    store = store_for(spark, root)
+    refresh.refresh_catalog(spark, root, store=store)
+    shown = {r["id"] for r in serving.serving_frame(spark, root).select("id").collect()}
+    assert store.source_loads("games_dashboard")["games"] == FETCH_LOAD_ID
+    assert shown == {r["id"] for r in store.read("games").select("id").collect()}
+
+
+def test_new_loads_rebuild_all_models(spark, sf001):
+    log = jobs.stream_refresh_on_new_load(spark, sf001)
+    assert log.where("chosen_load_id is not null").count() > 0
+    built = [d.name for d in spark.catalog.listDatabases("ludex_watch_*")]
+    assert any({"games_dashboard", "site_popularity", "store_popularity"}
+               <= {t.name for t in spark.catalog.listTables(d)} for d in built)
