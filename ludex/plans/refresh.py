@@ -110,11 +110,17 @@ def load_source_tables_into(store: TableStore, cat: Catalog,
 
 
 def load_source_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Load every table's newest finished load and return the stored games."""
+    """Load every table's newest finished load and return the stored games.
+
+    The stored table ``load_report`` then tells which load each table came from.
+    """
     cat = Catalog(spark, root)
     chosen = {t: ChosenLoad(t, lid) for t, lid in choose_loads(cat.table(LISTING)).items()}
     store = store_for(spark, root)
-    load_source_tables_into(store, cat, chosen)
+    report = load_source_tables_into(store, cat, chosen)
+    store.overwrite("load_report", spark.createDataFrame(
+        report, "table_name STRING, load_id STRING, status STRING"),
+        "The load chosen for each source table, or skipped without a finished one.")
     return store.read(GAMES)
 
 

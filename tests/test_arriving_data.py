@@ -120,3 +120,11 @@ def test_new_loads_rebuild_all_models(spark, sf001):
     built = [d.name for d in spark.catalog.listDatabases("ludex_watch_*")]
     assert any({"games_dashboard", "site_popularity", "store_popularity"}
                <= {t.name for t in spark.catalog.listTables(d)} for d in built)
+
+
+def test_loading_reports_the_load_of_each_table(spark, sf001):
+    refresh.load_source_tables(spark, sf001)
+    store = store_for(spark, sf001)
+    report = {r["table_name"]: r["load_id"] for r in store.read("load_report").collect()}
+    used = {r["_dlt_load_id"] for r in store.read("games").select("_dlt_load_id").distinct().collect()}
+    assert used == {report["games"]}
