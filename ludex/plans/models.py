@@ -13,6 +13,8 @@ store the model as a fully rebuilt table and return it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -285,6 +287,22 @@ def stored_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return games_dashboard(spark, root)
 
 
+def dashboard_backfill(spark: SparkSession, root: str,
+                       load_ids: Collection[str] | None = None) -> DataFrame:
+    """The dashboard as it stood after each games load, or after ``load_ids`` only.
+
+    Each load is one partition of the stored table ``games_dashboard_by_load``;
+    rebuilding one leaves the others unwritten.  Returns all stored dashboards.
+    """
+    cat, store = Catalog(spark, root), store_for(spark, root)
+    cat.prefetch(*DASHBOARD_SOURCES)
+    for load in cat.loads(GAMES):
+        if load_ids is None or not set(load.ids).isdisjoint(load_ids):
+            store.replace_partition("games_dashboard_by_load", games_dashboard_of(cat.as_of(load)),
+                                    "load_id", load.id)
+    return store.read("games_dashboard_by_load").select("load_id", *DASHBOARD_COLUMNS)
+
+
 # -- reference SQL (DuckDB) over views named after the landed tables -----------
 NEWEST_LOAD_SQL = ("TRY_CAST({t}._dlt_load_id AS DECIMAL(38,18)) = "
                    "(SELECT max(TRY_CAST(_dlt_load_id AS DECIMAL(38,18))) FROM {t})")

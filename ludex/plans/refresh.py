@@ -15,6 +15,7 @@ rebuilt on a partial refresh.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -28,7 +29,13 @@ from ludex.plans.tables import TableStore, run_concurrently, store_for
 from ludex.session import run_folder
 from ludex.sources import api_pages
 from ludex.sources.catalog import GAMES, LANDED_TABLES, LOAD_ID, Catalog, load_number
-from ludex.sources.landing import LISTING, SUCCESS_FILE, latest_snapshot_of
+from ludex.sources.landing import (
+    LISTING,
+    NEWEST_FINISHED,
+    SUCCESS_FILE,
+    chosen_loads_of,
+    landed_row_counts,
+)
 
 MODEL_CHECKS = {
     "games_dashboard": [Check("games_dashboard", "id", "not_null"),
@@ -85,10 +92,11 @@ def read_chosen(cat: Catalog, chosen: ChosenLoad) -> DataFrame:
     return cat.table(chosen.table).where(F.col(LOAD_ID) == F.lit(chosen.load_id))
 
 
-def choose_loads(listing: DataFrame, tables=LANDED_TABLES) -> dict[str, str | None]:
-    """The newest finished load per table (one small row per table)."""
-    rows = latest_snapshot_of(listing).collect()
-    chosen = {r["table_name"]: r["chosen_load_id"] for r in rows}
+def choose_loads(listing: DataFrame, tables=LANDED_TABLES,
+                 rule: str = NEWEST_FINISHED) -> dict[str, str | None]:
+    """The load to read per table (one small row per table)."""
+    rows = chosen_loads_of(listing, rule).collect()
+    chosen = {r["table_name"]: r["load_id"] for r in rows}
     return {t: chosen.get(t) for t in tables}
 
 
@@ -109,13 +117,14 @@ def load_source_tables_into(store: TableStore, cat: Catalog,
             for table, load in chosen.items()]
 
 
-def load_source_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Load every table's newest finished load and return the stored games.
+def load_source_tables(spark: SparkSession, root: str,
+                       rule: str = NEWEST_FINISHED) -> DataFrame:
+    """Load the load that ``rule`` chooses for every table; return the stored games.
 
     The stored table ``load_report`` then tells which load each table came from.
     """
     cat = Catalog(spark, root)
-    chosen = {t: ChosenLoad(t, lid) for t, lid in choose_loads(cat.table(LISTING)).items()}
+    chosen = {t: ChosenLoad(t, lid) for t, lid in choose_loads(cat.table(LISTING), rule=rule).items()}
     store = store_for(spark, root)
     report = load_source_tables_into(store, cat, chosen)
     store.overwrite("load_report", spark.createDataFrame(
@@ -125,13 +134,21 @@ def load_source_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- landing fetched pages ---------------------------------------------------------
-def land_fetch(responses: DataFrame, landing: str, load_id: str) -> dict[str, str]:
+LANDED_FETCH_SCHEMA = ("table_name STRING, load_id STRING, landed_rows BIGINT, "
+                       "new_columns ARRAY<STRING>, table_loads BIGINT, table_rows BIGINT, "
+                       "folder STRING")
+
+
+def land_fetch(responses: DataFrame, landing: str, load_id: str,
+               attempt: str = "") -> dict[str, str]:
     """Write each fetched resource as Parquet under ``<landing>/<resource>/<load_id>/``.
 
     Spark's file committer writes ``_SUCCESS`` only after every file of the
     resource is written, which is what marks the load finished.  Nested
     objects and arrays stay JSON text; keys the declared schema lacks become
-    new text columns.  Returns the folder of each landed resource.
+    new text columns, also if they differ from another key only in case.
+    ``attempt`` names a folder below that of the load.  Returns the folder of
+    each landed resource.
     """
     recs = api_pages.page_records(api_pages.counted_responses(responses))
     recs.persist()
@@ -150,7 +167,7 @@ def land_fetch(responses: DataFrame, landing: str, load_id: str) -> dict[str, st
                       else api_pages.LOOKUP_RECORD_SCHEMAS.get(resource, "id BIGINT"))
             typed = api_pages.typed_records(mine, schema, sorted(keys.get(resource, ()))) \
                 .withColumn(LOAD_ID, F.lit(load_id))
-            folder = posixpath.join(landing, resource, load_id)
+            folder = posixpath.join(landing, resource, load_id, attempt).rstrip("/")
             typed.write.mode("errorifexists").parquet(folder)
             return folder
 
@@ -189,6 +206,68 @@ def rebuild_models(store: TableStore) -> dict[str, DataFrame]:
         for name, df in built.items()})
 
 
+def land_daily_fetch(spark: SparkSession, root: str,
+                     load_id: str = api_pages.FETCH_LOAD_ID) -> DataFrame:
+    """Land the stored fetch as load ``load_id`` and report it per resource.
+
+    ``<landing>/<resource>/<load_id>/`` holds one folder for each attempt.  The
+    stored table ``landed_fetch`` names the one that counts, so landing a load
+    again replaces it.  The report has the rows landed, the record keys that are
+    new to the table, and the loads and rows of the table with this load.
+    """
+    cat = Catalog(spark, root)
+    store = store_for(spark, root)
+    landing = posixpath.join(posixpath.dirname(store.location), "landing",
+                             posixpath.basename(store.location))
+    responses = cat.table(api_pages.RESPONSES)
+    folders = land_fetch(responses, landing, load_id, attempt=uuid.uuid4().hex[:12])
+    if not folders:
+        return spark.createDataFrame([], LANDED_FETCH_SCHEMA).drop("folder")
+
+    records = api_pages.page_records(api_pages.counted_responses(responses))
+    keys: dict[str, list[str]] = {t: [] for t in folders}  # bounded by the API's fields
+    for row in records.select("resource", F.explode(F.json_object_keys("record")).alias("k")) \
+            .distinct().collect():
+        keys[row["resource"]].append(row["k"])
+    landed = {t: spark.read.parquet(folder).count() for t, folder in folders.items()}
+    known = [t for t in folders if t in LANDED_TABLES]
+    earlier = {r["table_name"]: r for r in landed_row_counts(cat, known)
+               .where(~F.col("load_id").eqNullSafe(load_id))
+               .groupBy("table_name").agg(F.count("load_id").alias("loads"),
+                                          F.sum("landed_rows").alias("rows")).collect()} if known else {}
+    rows = []
+    for table, folder in folders.items():
+        old = set(cat.table(table).columns) if table in known else set()
+        before = earlier.get(table)
+        rows.append((table, load_id, landed[table], sorted(set(keys[table]) - old),
+                     1 + (before["loads"] if before else 0),
+                     landed[table] + (before["rows"] if before else 0), folder))
+    return store.overwrite("landed_fetch", spark.createDataFrame(rows, LANDED_FETCH_SCHEMA),
+                           "The newest landed fetch, by resource.").drop("folder")
+
+
+def refresh_served_screens(spark: SparkSession, root: str,
+                           load_id: str = api_pages.FETCH_LOAD_ID,
+                           store: TableStore | None = None) -> DataFrame:
+    """Run the daily refresh and return the rows that screens on ``store`` read.
+
+    As for :func:`refresh_catalog`, the store is a new one unless it is given.
+    """
+    from ludex.plans import serving
+
+    store = store or trial_store(spark)
+    report = refresh_catalog(spark, root, load_id, store)
+    store.overwrite("refresh_report", report, "What the last refresh loaded and checked.")
+    return store.read("games_dashboard").select(*serving.SERVING_COLUMNS)
+
+
+def trial_store(spark: SparkSession) -> TableStore:
+    """A new store in a folder of its own."""
+    work = run_folder(spark, "refresh")
+    return TableStore(spark, posixpath.join(work, "warehouse"),
+                      "ludex_refresh_" + posixpath.basename(work))
+
+
 def refresh_catalog(spark: SparkSession, root: str,
                     load_id: str = api_pages.FETCH_LOAD_ID,
                     store: TableStore | None = None) -> DataFrame:
@@ -204,9 +283,7 @@ def refresh_catalog(spark: SparkSession, root: str,
 
     cat = Catalog(spark, root)
     work = run_folder(spark, "refresh")
-    if store is None:
-        store = TableStore(spark, posixpath.join(work, "warehouse"),
-                           "ludex_refresh_" + posixpath.basename(work))
+    store = store or trial_store(spark)
     folders = land_fetch(cat.table(api_pages.RESPONSES), posixpath.join(work, "landing"),
                          load_id)
     listing = cat.table(LISTING).unionByName(finished_markers(spark, folders, load_id),

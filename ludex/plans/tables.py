@@ -90,6 +90,22 @@ class TableStore:
                        partition_by, fmt, source_loads or {})
         return self.read(name)
 
+    def replace_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
+        """Replace the rows of a table whose text ``column`` is ``value`` by ``df``.
+
+        The other partitions stay as they are; the table is made if it is missing.
+        """
+        part = posixpath.join(self.location, name, f"p{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(part)
+        qualified, spec = self.qualified(name), f"PARTITION (`{column}` = {_quote(value)})"
+        if not self.exists(name):
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            self.spark.sql(f"CREATE TABLE {qualified} ({fields}, `{column}` STRING) USING parquet "
+                           f"PARTITIONED BY (`{column}`) "
+                           f"LOCATION {_quote(posixpath.join(self.location, name))}")
+        self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {spec} LOCATION {_quote(part)}")
+        self.spark.sql(f"ALTER TABLE {qualified} {spec} SET LOCATION {_quote(part)}")
+
     def source_loads(self, name: str) -> dict[str, str]:
         """The loads a table was built from, by source table."""
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
@@ -109,7 +125,7 @@ class TableStore:
                       + [f for f in fields if f.name in partition_by])
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         cols = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}"
+            "`" + f.name.replace("`", "``") + f"` {f.dataType.simpleString()}"
             + (f" COMMENT {_quote(f.metadata['comment'])}" if "comment" in f.metadata else "")
             for f in fields)
         ddl = f"CREATE TABLE {qualified} ({cols}) USING {fmt}"

@@ -85,6 +85,19 @@ def record_keys(records: DataFrame) -> list[str]:
     return sorted(r["k"] for r in rows)
 
 
+def column_names(keys: Sequence[str]) -> list[str]:
+    """A column name for each record key: the key itself, with a number behind
+    it where an earlier column has that name in another case."""
+    names: dict[str, str] = {}
+    for key in keys:
+        name, n = key, 1
+        while name.lower() in names:
+            n += 1
+            name = f"{key}_{n}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def typed_records(records: DataFrame, schema: StructType | str,
                   extra_keys: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Records typed by ``schema`` (a struct or DDL text); ``extra_keys``
@@ -94,7 +107,8 @@ def typed_records(records: DataFrame, schema: StructType | str,
     known = {f.name for f in schema.fields}
     full = StructType(list(schema.fields) + [StructField(k, StringType(), True)
                                              for k in extra_keys if k not in known])
-    return records.select(*keep, F.from_json("record", full).alias("r")).select(*keep, "r.*")
+    typed = records.select(*keep, F.from_json("record", full).alias("r")).select(*keep, "r.*")
+    return typed.toDF(*keep, *column_names(full.names))
 
 
 def game_records_of(responses: DataFrame, load_id: str = FETCH_LOAD_ID,

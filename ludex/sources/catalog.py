@@ -146,6 +146,13 @@ class Catalog:
             ]
         return self
 
+    def as_of(self, load: Load) -> Catalog:
+        """The catalog as it stood after ``load``: later loads are left out."""
+        past = Catalog(self.spark, self.root, self.fmt, self._frames, self.path_template)
+        past._loads = {name: [x for x in loads if x.number <= load.number]
+                       for name, loads in self._loads.items()}
+        return past
+
     def newest_load(self, name: str) -> Load | None:
         loads = self.loads(name)
         return loads[-1] if loads else None

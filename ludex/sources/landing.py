@@ -114,6 +114,73 @@ def load_report_of(listing: DataFrame, counts: DataFrame) -> DataFrame:
                     .alias("landed_rows")))
 
 
+def catalog_freshness_of(listing: DataFrame, max_age_seconds: int = 129_600) -> DataFrame:
+    """Per table, how far its chosen load is behind the newest listed load.
+
+    ``stopped`` marks tables without a finished load or with one older than
+    ``max_age_seconds`` (one and a half daily runs).
+    """
+    key = load_key("load_id")
+    # One row for each daily load.
+    loads = listing.select(key.alias("k")).where("k is not null").distinct().select(
+        "k", (F.row_number().over(Window.orderBy(F.desc("k"))) - 1).alias("newer"))
+    chosen = load_key("chosen_load_id")
+    age = F.floor(loads.agg(F.max("k")).scalar()) - F.floor(chosen)
+    return latest_snapshot_of(listing).join(loads, chosen == F.col("k"), "left").select(
+        "table_name", "chosen_load_id", age.cast("bigint").alias("age_seconds"),
+        F.coalesce("newer", loads.agg(F.count("*")).scalar()).cast("bigint").alias("missed_loads"),
+    ).withColumn("stopped", F.col("age_seconds").isNull() | (F.col("age_seconds") > max_age_seconds))
+
+
+def expired_files_of(listing: DataFrame, keep: int = 2) -> DataFrame:
+    """Files of finished loads older than the newest ``keep`` finished loads of
+    their table.
+
+    This only lists.  Whoever removes the files should remove the ``_SUCCESS``
+    entries first, so that a partly removed load never counts as finished.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    number = load_key("load_id")
+    newest_first = Window.partitionBy("table_name").orderBy(number.desc())
+    expired = (load_status(listing).where(F.col("finished") & number.isNotNull())
+               .withColumn("place", F.rank().over(newest_first))
+               .where(F.col("place") > keep).select("table_name", "load_id"))
+    return (listing.join(expired, ["table_name", "load_id"], "left_semi")
+            .select("path", "table_name", "load_id", "size_bytes"))
+
+
+#: How a source load chooses among the landed loads of a table.
+NEWEST_FINISHED, NEWEST_FILE = "newest_finished", "newest_file"
+
+
+def chosen_loads_of(listing: DataFrame, rule: str = NEWEST_FINISHED) -> DataFrame:
+    """``table_name`` and the ``load_id`` that a source load reads: the newest
+    finished load, or the load of the file updated last, finished or not."""
+    if rule == NEWEST_FINISHED:
+        return latest_snapshot_of(listing).select(
+            "table_name", F.col("chosen_load_id").alias("load_id"))
+    if rule == NEWEST_FILE:
+        return latest_file_per_table_of(listing).select("table_name", "load_id")
+    raise ValueError(f"unknown rule {rule!r}")
+
+
+def source_load_report_of(listing: DataFrame, counts: DataFrame,
+                          tables: Iterable[str] = LANDED_TABLES) -> DataFrame:
+    """Per rule and table, the load that is read, whether it finished and its rows."""
+    rules = (NEWEST_FINISHED, NEWEST_FILE)
+    every = listing.sparkSession.createDataFrame(
+        [(r, t) for r in rules for t in tables], "rule STRING, table_name STRING")
+    chosen = [chosen_loads_of(listing, r).withColumn("rule", F.lit(r)) for r in rules]
+    finished = load_status(listing).select("table_name", "load_id", "finished")
+    return (every.join(chosen[0].unionByName(chosen[1]), ["rule", "table_name"], "left")
+            .join(finished, ["table_name", "load_id"], "left")
+            .join(counts, ["table_name", "load_id"], "left")
+            .select("rule", "table_name", "load_id",
+                    F.coalesce("finished", F.lit(False)).alias("finished"),
+                    F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("loaded_rows")))
+
+
 # -- queries over a catalog folder --------------------------------------------
 LISTING = "landed_files"
 
@@ -139,6 +206,19 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
     return load_report_of(cat.table(LISTING), landed_row_counts(cat))
 
 
+def catalog_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_freshness_of(_listing(spark, root))
+
+
+def expire_old_loads(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    return expired_files_of(_listing(spark, root), keep)
+
+
+def source_load_report(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog(spark, root)
+    return source_load_report_of(cat.table(LISTING), landed_row_counts(cat))
+
+
 # -- reference SQL (DuckDB) over views named after the landed tables -----------------
 _STATUS_SQL = """
 SELECT table_name, load_id,
@@ -188,3 +268,35 @@ SELECT s.table_name, s.load_id, s.data_files, s.data_bytes, s.finished, s.last_u
   coalesce(rows.n, 0) AS landed_rows
 FROM s LEFT JOIN rows ON rows.table_name = s.table_name AND rows.load_id = s.load_id
 """
+
+CATALOG_FRESHNESS_SQL = f"""
+WITH c AS (SELECT table_name, chosen_load_id, TRY_CAST(chosen_load_id AS DECIMAL(38,18)) AS k
+           FROM ({LATEST_SNAPSHOT_SQL}) AS s),
+l AS (SELECT DISTINCT TRY_CAST(load_id AS DECIMAL(38,18)) AS k FROM landed_files),
+a AS (SELECT c.table_name, c.chosen_load_id,
+        CAST(floor((SELECT max(k) FROM l)) - floor(c.k) AS BIGINT) AS age_seconds,
+        (SELECT count(*) FROM l WHERE l.k IS NOT NULL AND (c.k IS NULL OR l.k > c.k)) AS missed_loads
+      FROM c)
+SELECT *, age_seconds IS NULL OR age_seconds > 129600 AS stopped FROM a
+"""
+
+EXPIRE_OLD_LOADS_SQL = f"""
+WITH s AS (SELECT * FROM ({_STATUS_SQL}) AS s WHERE finished)
+SELECT f.path, f.table_name, f.load_id, f.size_bytes
+FROM landed_files f JOIN s ON s.table_name = f.table_name AND s.load_id = f.load_id
+WHERE (SELECT count(*) FROM s AS newer WHERE newer.table_name = s.table_name AND newer.k > s.k) >= 2
+"""
+
+SOURCE_LOAD_REPORT_SQL = f"""
+WITH every AS (SELECT unnest([{', '.join(f"'{t}'" for t in LANDED_TABLES)}]) AS table_name),
+chosen AS (
+  SELECT 'newest_finished' AS rule, e.table_name, c.chosen_load_id AS load_id
+  FROM every e LEFT JOIN ({LATEST_SNAPSHOT_SQL}) AS c USING (table_name)
+  UNION ALL
+  SELECT 'newest_file', e.table_name, c.load_id
+  FROM every e LEFT JOIN ({LATEST_FILE_PER_TABLE_SQL}) AS c USING (table_name))
+SELECT c.rule, c.table_name, c.load_id, coalesce(r.finished, false) AS finished,
+  coalesce(r.landed_rows, 0) AS loaded_rows
+FROM chosen c LEFT JOIN ({LOAD_REPORT_SQL}) AS r
+  ON r.table_name = c.table_name AND r.load_id = c.load_id
+"""

@@ -50,6 +50,11 @@ def _landing_and_screen_cases():
         ("unfinished_load_cleanup", landing.unfinished_load_cleanup,
          landing.UNFINISHED_LOAD_CLEANUP_SQL),
         ("load_report", landing.load_report, landing.LOAD_REPORT_SQL),
+        ("catalog_freshness", landing.catalog_freshness, landing.CATALOG_FRESHNESS_SQL),
+        ("expire_old_loads", landing.expire_old_loads, landing.EXPIRE_OLD_LOADS_SQL),
+        ("source_load_report", landing.source_load_report, landing.SOURCE_LOAD_REPORT_SQL),
+        ("popularity_type_labels", popularity.popularity_type_labels,
+         popularity.POPULARITY_TYPE_LABELS_SQL),
         ("popular_games", serving.popular_games, serving.POPULAR_GAMES_SQL),
         ("upcoming_releases", serving.upcoming_releases, serving.UPCOMING_RELEASES_SQL),
         ("catalog_summary", serving.catalog_summary, serving.CATALOG_SUMMARY_SQL),
