@@ -61,12 +61,11 @@ def _ranked_runs(documents: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
 
     def batch() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                          ["doc_id", "marks", "rank", "run"])
+                                          ["doc_id", "own", "rank", "whole", "run"])
 
     for doc_id, own, whole, ranks, first, last in documents:
-        marks = whole >> np.uint64(32) << np.uint64(32) | np.uint64(own)
-        rows.append((np.full(len(ranks), doc_id), marks.view(np.int64), ranks.view(np.int64),
-                     first << 8 | last - first))
+        rows.append((np.full(len(ranks), doc_id), np.full(len(ranks), own), ranks.view(np.int64),
+                     whole.view(np.int64), first << 8 | last - first))
         size += len(ranks)
         if size >= BATCH_ROWS:
             yield batch()
@@ -130,14 +129,13 @@ def _shared(runs: DataFrame) -> DataFrame:
     """Runs whose rank occurs in several documents and that are ``repeated`` from
     an earlier one as a whole, or may be in part."""
     rank, string = Window.partitionBy("rank"), Window.partitionBy("rank", "whole")
-    return (runs.repartition("rank").withColumn("whole", F.shiftright("marks", 32))
+    return (runs.repartition("rank")
             .sortWithinPartitions("rank", "whole")  # serves both windows
             .withColumns({"low": F.min("doc_id").over(rank), "high": F.max("doc_id").over(rank),
                           "one": F.min("whole").over(rank), "other": F.max("whole").over(rank),
                           "source": F.min("doc_id").over(string)})
             .where("low < high and (source < doc_id or one <> other)")
-            .select("doc_id", F.col("marks").bitwiseAND(F.lit(0xFFFFFFFF)).alias("own"), "run",
-                    (F.col("source") < F.col("doc_id")).alias("repeated")))
+            .select("doc_id", "own", "run", (F.col("source") < F.col("doc_id")).alias("repeated")))
 
 
 def removed_spans(size: int, runs: np.ndarray, length: int) -> np.ndarray:
@@ -195,8 +193,8 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     if not GRAM < length < 256:
         raise ValueError(f"length must lie between {GRAM} and 256")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
-                             F.hash("text").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)).alias("own"), "text")
-    schema = "doc_id long, marks long, rank long, run long"
+                             F.hash("text").cast("long").alias("own"), "text")
+    schema = "doc_id long, own long, rank long, whole long, run long"
     found = stored(_shared(texts.where(
         f"doc_id is not null and octet_length(text) >= {length}").mapInArrow(_runs(length), schema)),
         "runs")

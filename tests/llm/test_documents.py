@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from ludex.llm import (
     byte_tokens, decontamination, licenses, near_duplicates, quality, repeated_passages,
     secrets_scan, token_files)
+from ludex.llm.hashing import SpanHashes
 
 SCHEMA = "doc_id long, text string, score string, own string"
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -105,6 +106,18 @@ def test_repeated_bytes_of_spliced_texts(spark):
         _without_repeats(rows))
 
 
+def test_strings_with_half_a_hash_in_common_are_no_repeats(spark):
+    """Both share their anchor and the upper 32 bits of their hash, nothing else."""
+    texts = ["etzjezlfqnwtmhroolpyzgtojvaeqsxwtderosaoeuatmtppze",
+             "dxzeivfbuwmbwbeellpyzgtojvaeqsxwtkeldgyuzbgndesrzw"]
+    spans = [SpanHashes(text.encode()) for text in texts]
+    assert len({int(s.windows(50)[0]) >> 32 for s in spans}) == 1
+    assert len({int(repeated_passages.anchored_runs(s, 50)[0][0]) for s in spans}) == 1
+    got = repeated_passages.without_repeats(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(enumerate(texts))
+
+
 def test_byte_tokens_round_trip_in_small_chunks(docs, none):
     with open(RANKS, "rb") as file:
         plain: tiktoken.Encoding = byte_tokens._encoding(file.read())
