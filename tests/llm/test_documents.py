@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import os
 import random
@@ -196,6 +197,20 @@ def test_secrets_and_their_masks(spark, none):
     assert secrets_scan.find_secrets(none).count() == 0
 
 
+def test_long_keys_are_secrets_whatever_they_contain(spark):
+    # Random keys made up for this test.
+    pick = random.Random(5)
+    keys = [base64.b64encode(pick.randbytes(size)).decode() for size in [30, 66, 129, 258] * 25 + [1200]]
+    keys += ["/" + keys[0], "AAAAAA" + keys[1], keys[2] + "your" + keys[2]]
+    plain = ["/usr/lib/python3/site-packages/numpy/core", "docs/2024/01/15/ReleaseNotes/v2/index",
+             "/opt/tools/x86_64-linux-gnu/bin/gcc12", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"]
+    texts = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(keys + plain)],
+                                  "doc_id long, text string")
+    got = {r.doc_id: r.text for r in secrets_scan.masked(texts).collect()}
+    assert [got[i] for i in range(len(keys))] == ["see [entropy] here"] * len(keys)
+    assert [got[len(keys) + i] for i in range(len(plain))] == [f"see {t} here" for t in plain]
+
+
 def test_license_phrases_and_changed_notices(spark, none):
     notice = licenses.TEMPLATES["mit"].replace("copy, modify", "copy, tweak and modify")
     texts = spark.createDataFrame([(1, "Under the MIT-License, or Apache license."), (1, None),
