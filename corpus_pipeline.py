@@ -24,20 +24,37 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
         F.col(column) >= quality.GOOD_SCORE).drop(column)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a stored number that is unique to each row, and its column.
+
+    Ids can be missing or repeated, so only this number tells rows apart.
+    """
+    column = "_".join(["row", *docs.columns])  # unlike any column of docs
+    return stored(docs.withColumn(column, F.monotonically_increasing_id()), "numbered"), column
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: that with the smallest id.
 
-    Of repeated ids, one row stays; rows without id cannot be told apart and stay.
+    Rows without id come last; of equal ids, any one row stays.
     """
-    groups = near_duplicates.near_duplicates(docs).where("not kept and doc_id is not null")
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(row), "component_id").join(
+        rows.select(row, "doc_id"), row)
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
+    return rows.join(first.select(F.col(f"first.{row}")), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
+    """Drop rows that repeat a benchmark item."""
+    rows, row = numbered(docs)
     found = decontamination.benchmark_matches(
-        docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+        rows.select(F.col(row).alias("doc_id"), "text"),
+        spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").select(
+        docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
