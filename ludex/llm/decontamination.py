@@ -58,6 +58,7 @@ def _matches(items: list[tuple[int, bytes]], seed_words: int, coverage: float):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = [word_hashes(text, NO_WORD) for _, text in items]
         seeds = [shingle_hashes(w, seed_words) for w in words]
+        sizes = sorted({min(seed_words, len(w)) for w in words})
         owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
         place = np.concatenate([np.arange(len(s)) for s in seeds])
         known = np.concatenate(seeds)
@@ -67,14 +68,17 @@ def _matches(items: list[tuple[int, bytes]], seed_words: int, coverage: float):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 own = word_hashes((text.as_py() or "").encode(), NO_WORD)
-                mine = shingle_hashes(own, seed_words)
+                runs = [shingle_hashes(own, size) for size in sizes if size <= len(own)]
+                if not runs:
+                    continue
+                mine, starts = np.concatenate(runs), np.concatenate([np.arange(len(r)) for r in runs])
                 low = np.searchsorted(known, mine)
                 hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == mine)
                 if not len(hits):
                     continue
                 low, counts = low[hits], np.searchsorted(known, mine[hits], "right") - low[hits]
                 which = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-                at_text = np.repeat(hits, counts)
+                at_text = np.repeat(starts[hits], counts)
                 for item in np.unique(owner[which]):
                     mask = owner[which] == item
                     size = min(seed_words, len(words[item]))
@@ -100,7 +104,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     Words are runs of letters and digits, with A-Z lower-cased.  Returns
     ``doc_id``, ``item_id``, ``coverage`` (the share of the item's words under
     tiles, at least ``coverage``) and the ``tiles`` as word positions.  An item
-    shorter than a seed must occur as a whole text of that length.  Null or
+    shorter than a seed must occur in one piece, anywhere in the text.  Null or
     empty texts match nothing; repeated rows give repeated pairs.
 
     The benchmark is compared in passes of at most ``PASS_BYTES`` of its text

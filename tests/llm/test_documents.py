@@ -179,6 +179,17 @@ def test_benchmark_items_are_found_even_in_another_order(spark, docs, none):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_texts(spark):
+    items = spark.createDataFrame([(1, "Name three primes"), (2, _prose(9, 20))],
+                                  "item_id long, text string")
+    texts = spark.createDataFrame(
+        [(1, "Please name three primes, then add them up."), (2, "name three primes"),
+         (3, "Name three large primes and add them up."), (4, "primes")], "doc_id long, text string")
+    found = decontamination.benchmark_matches(texts, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, [tuple(t) for t in r.tiles]) for r in found) == [
+        (1, 1, 1.0, [(0, 1, 3)]), (2, 1, 1.0, [(0, 0, 3)])]
+
+
 def test_secrets_and_their_masks(spark, none):
     # Credentials made up for this test.
     rows = [(1, "é password = 'abcdefghijkl' end", "a"), (2, "AKIAABCDEFGHIJKLMN and token: short", "b"),
