@@ -1,15 +1,12 @@
 """Remove passages that repeat an earlier document, byte for byte.
 
-Positions are ranked by what follows them, at growing lengths, by sorting
-(position, rank) pairs in Spark; a position leaves as soon as its rank occurs in
-no other document, or once its length passes the threshold.  This is prefix
-doubling, with three savings.  Ranks are hashes, so lengths need not start at
-one.  Of all positions, only anchors enter the first round: the smallest
-``GRAM``-byte rank of each window of ``LENGTH`` bytes, which equal windows share
-wherever they stand.  And the windows of one anchor are first ranked together,
-as one longer string; only where these strings differ around a shared anchor,
-as at the edges of a copy, are they ranked in smaller parts, and one by one in
-the end.
+Windows of ``length`` bytes are compared by hashes that Spark sorts.  Each window
+has an anchor: the smallest ``GRAM``-byte rank in it, which equal windows share
+wherever they stand.  The windows of one anchor are first compared together, as
+one longer string, and leave if no other document has their anchor or an earlier
+one has the same string.  Only where strings differ around a shared anchor, as
+at the edges of a copy, are they compared in smaller parts, and window by window
+in the end.
 """
 
 from __future__ import annotations
