@@ -142,13 +142,15 @@ class _Words:
         split = pc.ascii_split_whitespace(
             pc.replace_substring_regex(texts, r"(\pL)([.,])", r"\1 \2"))
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > KEPT_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self._known]
+        places = list(map(self._known.get, distinct))
+        new = [w for w, place in zip(distinct, places) if place is None]
         if new:
             self._learn(new)
-        words = np.array([self._known[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+            places = list(map(self._known.get, distinct))
+        words = np.array(places, np.int64)[coded.indices.to_numpy()]
         starts = self._ends[words]
         ends = np.cumsum(self._ends[words + 1] - starts)
         begins = np.append(0, ends)[:-1]
