@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ludex.llm.storage import stored
 
 #: Documents of one source that are rounded together, and groups that meet in one.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 5_000
 FAN_IN = 64
 #: A sources table up to this many rows is sent to every task.
 BROADCAST_SOURCES = 100_000
