@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.batches import small_batches
 from ludex.llm.storage import stored
 
 #: The split pattern that belongs to the rank files.
@@ -50,7 +51,7 @@ def boundaries(text: str, start: int, stop: int) -> list[int]:
 
 def _overlap_boundaries(chunk: int, overlap: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             heads, tails = [], []
             for part, text in zip(batch.column("part").to_pylist(), batch.column("text")):
                 found = boundaries(text.as_py(), 0, chunk + overlap)
@@ -65,7 +66,7 @@ def _overlap_boundaries(chunk: int, overlap: int):
 def _encode(ranks: bytes):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
                    .astype(np.int32) for text in batch.column("text")]
             names = [n for n in batch.schema.names if n != "text"]
@@ -78,7 +79,7 @@ def _encode(ranks: bytes):
 def _decode(ranks: bytes):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [encoding.decode_bytes(ids.values.to_numpy().tolist() if ids.is_valid else [])
                      for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.batches import small_batches
 from ludex.llm.hashing import shingle_hashes, word_hashes
 
 #: Everything but ASCII letters, digits and non-ASCII bytes separates words.
@@ -64,7 +65,7 @@ def _matches(items: list[tuple[int, bytes]], seed_words: int, coverage: float):
         known = np.concatenate(seeds)
         order = np.argsort(known, kind="stable")
         known, owner, place = known[order], owner[order], place[order]
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 own = word_hashes((text.as_py() or "").encode(), NO_WORD)

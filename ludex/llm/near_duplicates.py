@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.batches import small_batches
 from ludex.llm.components import connected_components
 from ludex.llm.hashing import mix, shingle_hashes, word_hashes
 from ludex.llm.storage import stored
@@ -77,7 +78,7 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
 
 def _signatures(size: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, prints, bands, sketches = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), size)
@@ -95,7 +96,7 @@ def _signatures(size: int):
 
 def _sets(size: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints, sets = [], []
             for text, expected in zip(batch.column("text"), batch.column("class")):
                 shingles = shingle_set(text.as_py(), size)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.llm.batches import small_batches
 from ludex.llm.hashing import WHITE_SPACE, SpanHashes, word_spans
 
 #: At most so many good and so many unlabelled texts are used for fitting.
@@ -76,7 +77,7 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
 
 
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = [features(text.as_py()) for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32()))], ["features"])
 
@@ -118,7 +119,7 @@ def score(documents: DataFrame, model, column: str = "score") -> DataFrame:
     texts get 1 if there is no model.
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = []
             for text in batch.column("text"):
                 if model is None:
