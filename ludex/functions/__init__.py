@@ -14,6 +14,7 @@ from ludex.functions.columns import (
     literal_title_match,
     load_key,
     load_timestamp,
+    lower_each,
     parse_id_array,
     parse_json_struct,
     rating_label,
@@ -28,7 +29,7 @@ __all__ = [
     "COVER_PLACEHOLDER_URL", "COVER_SCHEMA", "COVER_URL_PREFIX",
     "conditional_value", "cover_url", "default_if_null", "epoch_to_date",
     "epoch_to_timestamp_ntz", "epoch_to_year", "is_blank",
-    "literal_title_match", "load_key", "load_timestamp", "parse_id_array",
+    "literal_title_match", "load_key", "load_timestamp", "lower_each", "parse_id_array",
     "parse_json_struct", "rating_label", "regex_title_match", "release_label",
     "split_first", "try_parse_id_array", "update_label",
 ]

@@ -110,6 +110,15 @@ def conditional_value(cond: Column, value: str | Column) -> Column:
     return F.when(cond, _col(value))
 
 
+def lower_each(c: str | Column) -> Column:
+    """Text lower-cased character by character.
+
+    ``lower`` alone writes a capital sigma at the end of a word in another way
+    than inside it, so a part of a text may not be found in the whole.
+    """
+    return F.lower(F.translate(_col(c), "\u03a3", "\u03c3"))
+
+
 def regex_title_match(name: str | Column, term: str) -> Column:
     """Lower-cased name contains a match of the lower-cased term as a regex.
 
@@ -120,7 +129,7 @@ def regex_title_match(name: str | Column, term: str) -> Column:
 
 def literal_title_match(name: str | Column, term: str) -> Column:
     """Lower-cased name contains the lower-cased term as plain text."""
-    return F.contains(F.lower(_col(name)), F.lower(F.lit(term)))
+    return F.contains(lower_each(name), lower_each(F.lit(term)))
 
 
 def update_label(c: str | Column) -> Column:

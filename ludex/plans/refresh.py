@@ -36,6 +36,7 @@ from ludex.sources.landing import (
     chosen_loads_of,
     landed_row_counts,
 )
+from ludex.sources.landing_folder import FoundLoad, found_loads, read_load
 
 MODEL_CHECKS = {
     "games_dashboard": [Check("games_dashboard", "id", "not_null"),
@@ -133,6 +134,37 @@ def load_source_tables(spark: SparkSession, root: str,
     return store.read(GAMES)
 
 
+def load_from_folder(store: TableStore, landing: str) -> DataFrame:
+    """Load each table's newest finished load straight from a landing folder.
+
+    Overwrites one stored source table per landed table, as
+    :func:`load_source_tables` does; a table without a finished load keeps what it
+    has.  Returns ``table_name``, the ``load_id`` read, its ``loaded_rows`` and
+    ``skipped_loads``, the unfinished loads that are newer.
+    """
+    spark = store.spark
+
+    def load(table: str, loads: list[FoundLoad]) -> tuple:
+        finished = [i for i, found in enumerate(loads) if found.finished]
+        if not finished:
+            return table, None, 0, len(loads)
+        chosen = loads[finished[-1]]
+        rows = read_load(spark, chosen)
+        if rows is not None:
+            rows = parse_source(table, rows)
+        elif store.exists(table):
+            rows = store.read(table).limit(0)
+        loaded = 0 if rows is None else store.overwrite(
+            table, rows, source_loads={table: chosen.load_id}).count()
+        return table, chosen.load_id, loaded, len(loads) - 1 - finished[-1]
+
+    report = run_concurrently({t: (lambda t=t, found=found: load(t, found))
+                               for t, found in found_loads(spark, landing).items()})
+    return spark.createDataFrame(
+        list(report.values()),
+        "table_name STRING, load_id STRING, loaded_rows BIGINT, skipped_loads BIGINT")
+
+
 # -- landing fetched pages ---------------------------------------------------------
 LANDED_FETCH_SCHEMA = ("table_name STRING, load_id STRING, landed_rows BIGINT, "
                        "new_columns ARRAY<STRING>, table_loads BIGINT, table_rows BIGINT, "

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 import re
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -112,6 +112,13 @@ class TableStore:
         return {r["key"].removeprefix(SOURCE_LOAD): r["value"] for r in rows
                 if r["key"].startswith(SOURCE_LOAD)}
 
+    def current(self, name: str, loads: Mapping[str, str], build: Callable[[], DataFrame],
+                description: str | None = None) -> DataFrame:
+        """A stored table, built anew if it was not built from exactly these ``loads``."""
+        if not self.exists(name) or self.source_loads(name) != dict(loads):
+            self.overwrite(name, build(), description, source_loads=loads)
+        return self.read(name)
+
     def _register(self, name, version, schema: StructType, description,
                   column_descriptions, partition_by, fmt, source_loads) -> None:
         qualified = self.qualified(name)

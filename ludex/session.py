@@ -74,3 +74,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return posixpath.join(shared_dir(spark), "ludex", purpose, uuid.uuid4().hex[:12])
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern, in any store that Spark reads.
+
+    Unlike Spark's readers this also sees names that start with ``_``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(s.getPath().toString()) for s in system.globStatus(path) or []]

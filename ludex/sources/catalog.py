@@ -153,6 +153,23 @@ class Catalog:
                        for name, loads in self._loads.items()}
         return past
 
+    def at(self, loads: Mapping[str, str]) -> Catalog:
+        """The catalog as it was when these were the newest loads of its tables.
+
+        Tables that are not named are without rows.
+        """
+        past = self.replacing({})
+        past._loads = {name: [x for x in self.loads(name) if name in loads
+                              and x.number <= load_number(loads[name])] for name in self._loads}
+        return past
+
+    def replacing(self, tables: Mapping[str, DataFrame]) -> Catalog:
+        """The catalog with a part of some tables' rows; its loads stay as listed."""
+        other = Catalog(self.spark, self.root, self.fmt, {**self._frames, **tables},
+                        self.path_template)
+        other._loads = dict(self._loads)
+        return other
+
     def newest_load(self, name: str) -> Load | None:
         loads = self.loads(name)
         return loads[-1] if loads else None

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludex.functions import load_key
-from ludex.session import run_folder
+from ludex.session import matching_paths, run_folder
 from ludex.sources import api_pages
 from ludex.sources.catalog import LOAD_ID
 
@@ -96,12 +96,10 @@ def epoch_sink(folder: str, reduce: Callable[[DataFrame], DataFrame]):
 def _epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows written by ``epoch_sink``: the first complete
     attempt of each batch."""
-    full = f"{schema}, attempt STRING"
-    try:
-        rows = spark.read.schema(full).parquet(folder)
-        complete = spark.read.schema(COMPLETE).parquet(f"{folder}-complete")
-    except Exception:
+    if not matching_paths(spark, f"{folder}-complete"):
         return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, attempt STRING").parquet(folder)
+    complete = spark.read.schema(COMPLETE).parquet(f"{folder}-complete")
     # One row per attempt folder: as many as batches were run.
     first = complete.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
     return rows.join(first, ["epoch", "attempt"], "left_semi").drop("attempt")

@@ -6,6 +6,8 @@ import contextlib
 import datetime
 import io
 import math
+import os
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -60,3 +62,10 @@ def plan_text(df, mode: str | None = None) -> str:
         else:
             df.explain()
     return buf.getvalue()
+
+
+def copy_tables(source: str, target: str) -> None:
+    """Copy the tables of a folder, but not who may write to them."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        shutil.copyfile(os.path.join(source, name), os.path.join(target, name))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from compare import copy_tables
 from ludex.plans import history, models, refresh, serving, summaries
 from ludex.plans.tables import TableStore, store_for
 from ludex.sources.api_pages import FETCH_LOAD_ID
@@ -83,13 +84,13 @@ def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
 
 
 def test_games_alone_are_enough_for_a_rating_histogram(spark, sf001, tmp_path):
-    shutil.copy(f"{sf001}/games.parquet", tmp_path / "games.parquet")
+    shutil.copyfile(f"{sf001}/games.parquet", tmp_path / "games.parquet")
     assert summaries.rating_histogram(spark, str(tmp_path)).count() > 0
 
 
 def test_a_newer_load_rebuilds_the_stored_dashboard(spark, sf001, tmp_path):
     root = str(tmp_path / "landed")
-    shutil.copytree(sf001, root)
+    copy_tables(sf001, root)
     before = models.stored_dashboard(spark, root).count()
     assert models.stored_dashboard(spark, root).inputFiles() == (
         models.stored_dashboard(spark, root).inputFiles())
@@ -105,7 +106,7 @@ def test_a_newer_load_rebuilds_the_stored_dashboard(spark, sf001, tmp_path):
 
 def test_a_refresh_of_the_served_tables_reaches_the_screens(spark, sf001, tmp_path):
     root = str(tmp_path / "landed")
-    shutil.copytree(sf001, root)
+    copy_tables(sf001, root)
     serving.serving_frame(spark, root).count()
     store = store_for(spark, root)
     refresh.refresh_catalog(spark, root, store=store)

@@ -37,12 +37,16 @@ def _landing_and_screen_cases():
         building_blocks,
         family,
         history,
+        load_overlap,
         quality,
         refresh,
+        screen_pages,
         serving,
         similarity,
+        text_search,
     )
     from ludex.sources import api_pages, landing
+    from ludex.streaming import live_scores
     return [
         ("latest_snapshot", landing.latest_snapshot, landing.LATEST_SNAPSHOT_SQL),
         ("latest_file_per_table", landing.latest_file_per_table,
@@ -80,6 +84,17 @@ def _landing_and_screen_cases():
         ("page_fetch_audit", api_pages.page_fetch_audit, api_pages.PAGE_FETCH_AUDIT_SQL),
         ("extract_api_pages", api_pages.extract_api_pages, api_pages.EXTRACT_API_PAGES_SQL),
         ("api_schema_drift", api_pages.api_schema_drift, api_pages.API_SCHEMA_DRIFT_SQL),
+        ("forgiving_title_search", text_search.forgiving_title_search,
+         text_search.FORGIVING_TITLE_SEARCH_SQL),
+        ("search_titles_by_pattern", text_search.search_titles_by_pattern,
+         text_search.SEARCH_TITLES_BY_PATTERN_SQL),
+        ("search_game_summaries", text_search.search_game_summaries,
+         text_search.SEARCH_GAME_SUMMARIES_SQL),
+        ("load_overlap_estimate", load_overlap.load_overlap_estimate,
+         load_overlap.LOAD_OVERLAP_ESTIMATE_SQL),
+        ("numbered_screen_pages", screen_pages.numbered_screen_pages,
+         screen_pages.NUMBERED_SCREEN_PAGES_SQL),
+        ("stream_live_scores", live_scores.stream_live_scores, live_scores.STREAM_LIVE_SCORES_SQL),
         ("similar_games", similarity.similar_games, similarity.SIMILAR_GAMES_SQL),
         ("export_dashboard_by_year", refresh.export_dashboard_by_year,
          refresh.EXPORT_DASHBOARD_BY_YEAR_SQL),
