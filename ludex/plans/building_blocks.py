@@ -41,6 +41,7 @@ from ludex.operators import (
 )
 from ludex.plans import models, serving
 from ludex.plans.refresh import parse_source
+from ludex.plans.widening import fetched_types, merged_type
 from ludex.plans.tables import store_for
 from ludex.session import run_folder
 from ludex.sources import api_pages
@@ -71,13 +72,19 @@ def select_and_expand_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_records(spark: SparkSession, root: str) -> DataFrame:
-    """API records of every resource as rows: scalars typed, nested objects
-    and arrays kept as JSON text, and keys that only some records carry as
-    columns that are NULL elsewhere."""
+    """API records of every resource as rows, typed by the values they hold.
+
+    Whole numbers are BIGINT, mixed numbers DOUBLE; nested and mixed values are
+    text.  Keys that only some records carry are NULL elsewhere.
+    """
     responses = _cat(spark, root).table(api_pages.RESPONSES)
     recs = api_pages.page_records(api_pages.counted_responses(responses))
-    return api_pages.typed_records(recs, api_pages.GAME_RECORD_SCHEMA,
-                                   api_pages.record_keys(recs), keep=["resource"])
+    # One row for each field of the API, with its type over all resources.
+    types = {r["field"]: r["type"] for r in fetched_types(responses).groupBy("field").agg(
+        merged_type(F.collect_set("fetched_type")).alias("type")).collect()}
+    keys = api_pages.record_keys(recs)
+    schema = ", ".join(f"`{k.replace('`', '``')}` {types.get(k, 'STRING')}" for k in keys)
+    return api_pages.typed_records(recs, schema, keep=["resource"])
 
 
 def stamp_load_id(spark: SparkSession, root: str,

@@ -192,10 +192,12 @@ def api_schema_drift_of(responses: DataFrame) -> DataFrame:
     recs = page_records(counted_responses(responses)).withColumn(
         "_rec", F.monotonically_increasing_id())
     spark = responses.sparkSession
+    parsed = recs.select("resource", "_rec", F.parse_json("record").alias("record"),
+                         F.from_json("record", "map<string,string>").alias("texts"))
     fields = spark.sql(
-        "SELECT r.resource, r._rec, k.key AS field, schema_of_variant(k.value) AS vtype, "
-        "element_at(from_json(r.record, 'map<string,string>'), k.key) AS raw "
-        "FROM {recs} r, LATERAL variant_explode(parse_json(r.record)) k", recs=recs)
+        "SELECT resource, _rec, key AS field, schema_of_variant(value) AS vtype, "
+        "element_at(texts, key) AS raw "
+        "FROM {parsed}, LATERAL variant_explode(record)", parsed=parsed)
     per_field = fields.groupBy("resource", "field").agg(
         F.array_sort(F.collect_set(_json_kind(F.col("vtype"), F.col("raw")))).alias("kinds"),
         F.count_distinct("_rec").alias("records_with_field"))

@@ -3,7 +3,8 @@
 The API returns pages of up to ``page_size`` records and has no total count:
 reading stops at the first empty page.  Partition ``i`` of ``n`` reads pages
 ``i``, ``i + n``, ``i + 2n``, ... until one is empty, so the partitions read
-disjoint pages in parallel and every record is read exactly once.
+disjoint pages in parallel and every record is read exactly once.  Read as a
+stream, the source remembers how many records it has read.
 
 Pages come from a *fetcher*: a callable ``fetch(offset) -> list | None``
 (None or an empty list ends the partition).  :func:`stored_page_fetcher`
@@ -27,22 +28,40 @@ PAGED_SCHEMA = "page_offset BIGINT, position INT, record STRING"
 
 
 def stored_page_fetcher(folder: str) -> Callable[[int], list | None]:
-    """Pages stored as ``<folder>/<offset>.json`` files holding a JSON array."""
+    """Pages stored as ``<folder>/<offset>.json`` files holding a JSON array.
+
+    The folder is a path or a URI of a file system or object store that every
+    executor reaches.
+    """
     def fetch(offset: int):
         import json
-        import os
-        path = os.path.join(folder, f"{offset}.json")
-        if not os.path.exists(path):
+        import posixpath
+
+        from pyarrow import fs
+        system, path = fs.FileSystem.from_uri(folder)
+        page = posixpath.join(path, f"{offset}.json")
+        if system.get_file_info(page).type == fs.FileType.NotFound:
             return None
-        with open(path, encoding="utf-8") as fh:
-            return json.load(fh)
+        with system.open_input_stream(page) as file:
+            return json.loads(file.read())
     return fetch
 
 
 def paged_source(fetch: Callable[[int], list | None], page_size: int = 500,
                  name: str = "paged_json"):
     """A DataSource class reading pages from ``fetch`` (see module docs)."""
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+    import json
+
+    from pyspark.sql.datasource import (
+        DataSource,
+        DataSourceReader,
+        DataSourceStreamReader,
+        InputPartition,
+    )
+
+    def rows(offset, records, low=0, high=page_size):
+        for position, record in enumerate(records[low:high], low):
+            yield offset, position, json.dumps(record, separators=(",", ":"), ensure_ascii=False)
 
     class PageStride(InputPartition):
         def __init__(self, index: int, stride: int):
@@ -58,18 +77,53 @@ def paged_source(fetch: Callable[[int], list | None], page_size: int = 500,
             return [PageStride(i, n) for i in range(n)]
 
         def read(self, partition):
-            import json
             page = partition.index
-            while True:
-                offset = page * page_size
-                records = fetch(offset)
-                if not records:
-                    return
-                for position, record in enumerate(records):
-                    yield (offset, position, json.dumps(record, separators=(",", ":"),
-                                                        ensure_ascii=False))
+            while records := fetch(page * page_size):
+                yield from rows(page * page_size, records, 0, None)
                 page += partition.stride
 
+    class RecordRange(InputPartition):
+        def __init__(self, start: int, end: int):
+            self.start = start
+            self.end = end
+
+    class PagedStream(DataSourceStreamReader):
+        """New records of a growing API; the offset is the number of records read."""
+
+        def __init__(self, options):
+            self.partitions_wanted = max(1, int(options.get("numPartitions", 4)))
+            self.full = 0  # pages known to be full
+
+        def initialOffset(self):
+            return {"records": 0}
+
+        def latestOffset(self):
+            def size(page):
+                return len(fetch(page * page_size) or [])
+            # Pages are full up to the last one: leap ahead, then halve the gap.
+            low, step = self.full, 1
+            while size(low + step - 1) >= page_size:
+                low, step = low + step, 2 * step
+            high = low + step - 1
+            while low < high:
+                middle = (low + high) // 2
+                low, high = (middle + 1, high) if size(middle) >= page_size else (low, middle)
+            self.full = low
+            return {"records": low * page_size + size(low)}
+
+        def partitions(self, start, end):
+            start, end = start["records"], end["records"]
+            pages = -(-end // page_size) - start // page_size
+            step = page_size * -(-pages // self.partitions_wanted)
+            cuts = range(start // page_size * page_size, end, step) if pages > 0 else []
+            return [RecordRange(max(start, low), min(end, low + step)) for low in cuts]
+
+        def read(self, partition):
+            for page in range(partition.start // page_size, -(-partition.end // page_size)):
+                offset = page * page_size
+                yield from rows(offset, fetch(offset) or [], max(partition.start - offset, 0),
+                                partition.end - offset)
+
     class PagedSource(DataSource):
         @classmethod
         def name(cls):
@@ -81,6 +135,9 @@ def paged_source(fetch: Callable[[int], list | None], page_size: int = 500,
         def reader(self, schema):
             return PagedReader(self.options)
 
+        def streamReader(self, schema):
+            return PagedStream(self.options)
+
     return PagedSource
 
 
@@ -91,6 +148,17 @@ def read_pages(spark: SparkSession, fetch: Callable[[int], list | None], page_si
     return spark.read.format(name).option("numPartitions", str(partitions)).load()
 
 
+def stream_pages(spark: SparkSession, fetch: Callable[[int], list | None], page_size: int = 500,
+                 partitions: int = 4, name: str = "paged_json") -> DataFrame:
+    """Read the paged source as a stream that goes on where it stopped.
+
+    The checkpoint holds how many records were read, so a restart neither loses
+    nor repeats any, also where the last page has grown since.
+    """
+    spark.dataSource.register(paged_source(fetch, page_size, name))
+    return spark.readStream.format(name).option("numPartitions", str(partitions)).load()
+
+
 def store_pages(responses: DataFrame, folder: str, resource: str) -> str:
     """Store the counted 200 pages of one resource as ``<offset>.json`` files
     under ``folder/<resource>`` (one small file per page, as fetched)."""
@@ -99,12 +167,12 @@ def store_pages(responses: DataFrame, folder: str, resource: str) -> str:
     pages = counted_responses(responses, [resource]).select("request_offset", "body")
 
     def write_partition(rows):
-        import os
-        os.makedirs(target, exist_ok=True)
+        from pyarrow import fs
+        system, path = fs.FileSystem.from_uri(target)
+        system.create_dir(path)
         for row in rows:
-            with open(os.path.join(target, f"{row['request_offset']}.json"), "w",
-                      encoding="utf-8") as fh:
-                fh.write(row["body"])
+            with system.open_output_stream(posixpath.join(path, f"{row['request_offset']}.json")) as file:
+                file.write(row["body"].encode())
 
     pages.foreachPartition(write_partition)
     return target
@@ -115,6 +183,5 @@ def scan_paged_source(spark: SparkSession, root: str, resource: str = "games") -
     from ludex.session import run_folder
     from ludex.sources.catalog import Catalog
     responses = Catalog(spark, root).table("api_responses")
-    folder = run_folder(spark, "pages").removeprefix("file:")
-    target = store_pages(responses, folder, resource)
+    target = store_pages(responses, run_folder(spark, "pages"), resource)
     return read_pages(spark, stored_page_fetcher(target)).withColumn("resource", F.lit(resource))

@@ -47,3 +47,21 @@ def test_replay_of_landed_pages(spark):
     df = paged.scan_paged_source(spark, root)
     from ludex.sources import api_pages
     assert df.count() == api_pages.extract_api_pages(spark, root).count()
+
+
+def test_a_stream_of_pages_goes_on_where_it_stopped(spark, tmp_path):
+    """Pages of three made-up records; the last page grows between runs."""
+    folder, seen = tmp_path / "pages", []
+    folder.mkdir()
+    for run, total in enumerate((4, 4, 5, 20)):
+        for offset in range(0, total, 3):
+            (folder / f"{offset}.json").write_text(
+                json.dumps([{"id": i} for i in range(offset, min(offset + 3, total))]))
+        stream = paged.stream_pages(spark, paged.stored_page_fetcher(f"file://{folder}"), page_size=3,
+                                    partitions=2, name="paged_test_stream")
+        (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+         .option("checkpointLocation", str(tmp_path / "checkpoint"))
+         .trigger(availableNow=True).start().awaitTermination())
+        seen.append(sorted(json.loads(r["record"])["id"]
+                           for r in spark.read.parquet(str(tmp_path / "out")).collect()))
+    assert seen == [list(range(n)) for n in (4, 4, 5, 20)]
