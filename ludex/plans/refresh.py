@@ -171,16 +171,14 @@ LANDED_FETCH_SCHEMA = ("table_name STRING, load_id STRING, landed_rows BIGINT, "
                        "folder STRING")
 
 
-def land_fetch(responses: DataFrame, landing: str, load_id: str,
-               attempt: str = "") -> dict[str, str]:
+def land_fetch(responses: DataFrame, landing: str, load_id: str) -> dict[str, str]:
     """Write each fetched resource as Parquet under ``<landing>/<resource>/<load_id>/``.
 
     Spark's file committer writes ``_SUCCESS`` only after every file of the
     resource is written, which is what marks the load finished.  Nested
     objects and arrays stay JSON text; keys the declared schema lacks become
     new text columns, also if they differ from another key only in case.
-    ``attempt`` names a folder below that of the load.  Returns the folder of
-    each landed resource.
+    Returns the folder of each landed resource.
     """
     recs = api_pages.page_records(api_pages.counted_responses(responses))
     recs.persist()
@@ -199,7 +197,7 @@ def land_fetch(responses: DataFrame, landing: str, load_id: str,
                       else api_pages.LOOKUP_RECORD_SCHEMAS.get(resource, "id BIGINT"))
             typed = api_pages.typed_records(mine, schema, sorted(keys.get(resource, ()))) \
                 .withColumn(LOAD_ID, F.lit(load_id))
-            folder = posixpath.join(landing, resource, load_id, attempt).rstrip("/")
+            folder = posixpath.join(landing, resource, load_id)
             typed.write.mode("errorifexists").parquet(folder)
             return folder
 
@@ -242,40 +240,42 @@ def land_daily_fetch(spark: SparkSession, root: str,
                      load_id: str = api_pages.FETCH_LOAD_ID) -> DataFrame:
     """Land the stored fetch as load ``load_id`` and report it per resource.
 
-    ``<landing>/<resource>/<load_id>/`` holds one folder for each attempt.  The
-    stored table ``landed_fetch`` names the one that counts, so landing a load
-    again replaces it.  The report has the rows landed, the record keys that are
-    new to the table, and the loads and rows of the table with this load.
+    Each resource lands under ``<landing>/<resource>/<load_id>/`` in a landing
+    folder of this run.  The stored table ``landed_fetches`` names the folder of
+    every load; landing a load again replaces its entry.  The report has the rows
+    landed, the record keys that are new to the table, and the loads and rows of
+    the table with this load and those landed before.
     """
     cat = Catalog(spark, root)
     store = store_for(spark, root)
     landing = posixpath.join(posixpath.dirname(store.location), "landing",
-                             posixpath.basename(store.location))
+                             posixpath.basename(store.location), uuid.uuid4().hex[:12])
     responses = cat.table(api_pages.RESPONSES)
-    folders = land_fetch(responses, landing, load_id, attempt=uuid.uuid4().hex[:12])
-    if not folders:
-        return spark.createDataFrame([], LANDED_FETCH_SCHEMA).drop("folder")
+    folders = land_fetch(responses, landing, load_id)
+    # A row for each resource and fetch.
+    entries = [tuple(r) for r in store.read("landed_fetches").collect()
+               if r["load_id"] != load_id] if store.exists("landed_fetches") else []
+    known = [t for t in folders if t in LANDED_TABLES]
+    earlier: dict[str, dict[str, int]] = {t: {} for t in folders}
+    for table, load, rows, *_ in entries:
+        earlier.setdefault(table, {})[load] = rows
+    for row in landed_row_counts(cat, known).collect() if known else []:
+        earlier[row["table_name"]][row["load_id"]] = row["landed_rows"]
 
-    records = api_pages.page_records(api_pages.counted_responses(responses))
     keys: dict[str, list[str]] = {t: [] for t in folders}  # bounded by the API's fields
+    records = api_pages.page_records(api_pages.counted_responses(responses))
     for row in records.select("resource", F.explode(F.json_object_keys("record")).alias("k")) \
             .distinct().collect():
         keys[row["resource"]].append(row["k"])
-    landed = {t: spark.read.parquet(folder).count() for t, folder in folders.items()}
-    known = [t for t in folders if t in LANDED_TABLES]
-    earlier = {r["table_name"]: r for r in landed_row_counts(cat, known)
-               .where(~F.col("load_id").eqNullSafe(load_id))
-               .groupBy("table_name").agg(F.count("load_id").alias("loads"),
-                                          F.sum("landed_rows").alias("rows")).collect()} if known else {}
-    rows = []
     for table, folder in folders.items():
         old = set(cat.table(table).columns) if table in known else set()
-        before = earlier.get(table)
-        rows.append((table, load_id, landed[table], sorted(set(keys[table]) - old),
-                     1 + (before["loads"] if before else 0),
-                     landed[table] + (before["rows"] if before else 0), folder))
-    return store.overwrite("landed_fetch", spark.createDataFrame(rows, LANDED_FETCH_SCHEMA),
-                           "The newest landed fetch, by resource.").drop("folder")
+        landed = spark.read.parquet(folder).count()
+        loads = {**earlier[table], load_id: landed}
+        entries.append((table, load_id, landed, sorted(set(keys[table]) - old), len(loads),
+                        sum(loads.values()), folder))
+    return store.overwrite("landed_fetches", spark.createDataFrame(entries, LANDED_FETCH_SCHEMA),
+                           "Every landed fetch, by resource.").where(
+        F.col("load_id") == load_id).drop("folder")
 
 
 def refresh_served_screens(spark: SparkSession, root: str,

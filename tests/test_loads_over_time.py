@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from compare import rows_of
+from compare import copy_tables, rows_of
 from ludex.plans import lost_games, models, popularity, refresh
 from ludex.plans.tables import TableStore
 from ludex.session import run_folder
@@ -86,6 +86,16 @@ def test_landing_a_fetch_again_gives_the_same_report(spark, sf001):
     assert first and rows_of(refresh.land_daily_fetch(spark, sf001).toPandas()) == first
 
 
+def test_every_landed_fetch_counts(spark, sf001, tmp_path):
+    root = str(tmp_path / "landed")
+    copy_tables(sf001, root)
+    first = {r["table_name"]: r for r in refresh.land_daily_fetch(spark, root).collect()}
+    second = {r["table_name"]: r for r in refresh.land_daily_fetch(spark, root, "1772700000.5").collect()}
+    for table, row in second.items():
+        assert row["table_loads"] == first[table]["table_loads"] + 1
+        assert row["table_rows"] == first[table]["table_rows"] + row["landed_rows"]
+
+
 def test_refreshed_screens_show_the_fetched_games(spark, sf001):
     store = TableStore(spark, run_folder(spark, "screens"), "ludex_test_screens")
     rows = refresh.refresh_served_screens(spark, sf001, store=store)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, plan_text
 from conftest import duck_views
 from ludex.plans import popularity, summaries
 from ludex.sources import Catalog
@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, folder, name, build, sql):
 
 def _landing_and_screen_cases():
     from ludex.plans import (
+        bucketed,
         building_blocks,
         family,
         history,
@@ -92,6 +93,7 @@ def _landing_and_screen_cases():
          text_search.SEARCH_GAME_SUMMARIES_SQL),
         ("load_overlap_estimate", load_overlap.load_overlap_estimate,
          load_overlap.LOAD_OVERLAP_ESTIMATE_SQL),
+        ("game_scores", bucketed.game_scores, bucketed.GAME_SCORES_SQL),
         ("numbered_screen_pages", screen_pages.numbered_screen_pages,
          screen_pages.NUMBERED_SCREEN_PAGES_SQL),
         ("stream_live_scores", live_scores.stream_live_scores, live_scores.STREAM_LIVE_SCORES_SQL),
@@ -150,3 +152,8 @@ FOLDER_CASES = _landing_and_screen_cases()
 def test_folder_query_matches_reference_sql(spark, folder, name, query, sql):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(query(spark, root), duck_views(root).execute(sql).df())
+
+
+def test_tables_stored_by_game_are_joined_without_a_shuffle(spark, sf001):
+    from ludex.plans.bucketed import game_scores
+    assert "Exchange" not in plan_text(game_scores(spark, sf001))
