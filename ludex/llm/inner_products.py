@@ -23,7 +23,7 @@ BUCKET = 1024
 QUERY_BLOCK = 256
 #: From this cosine on, coordinates rule out more vectors than lengths do.
 NARROW = 0.9
-_LAST = np.iinfo(np.int64).max
+_LAST = int(np.iinfo(np.int64).max)
 #: A block of vectors of equal dimension, its columns as raw numbers.
 BLOCKS = ("part int, block long, dimensions int, longest double, rows binary, ids binary, "
           "to_beat binary, vectors binary")
@@ -112,7 +112,8 @@ def _search(k: int):
                     places = places[rows[places] != row]
                     scores = bucket[places] @ q
                     best = np.lexsort((ids[places], -scores))[:k]
-                    out += [(int(row), int(own), int(ids[places[b]]), int(scores[b]))
+                    out += [(int(row), int(own), int(ids[places[b]]),
+                             min(max(int(scores[b]), -_LAST - 1), _LAST))
                             for b in best if scores[b] >= floor]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[c] for r in out], pa.int64()) for c in range(4)],
@@ -137,7 +138,8 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) ->
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on
     ``vec_id``.  Components count as floor(``scale`` * x), and scores are exact
-    while they stay below 2**53.  Returns ``query_id``, ``rank`` from 1,
+    while they stay below 2**53; scores beyond 64 bits count as the nearest such
+    number.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, null last.  A
     query never meets its own row but does meet repetitions of it, and only
     vectors with as many components.  Invalid vectors take no part.
@@ -155,7 +157,7 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) ->
     queries = queries.join(to_beat, "row", "left").withColumn(
         "to_beat", F.coalesce("to_beat", F.lit(float("-inf"))))
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
-    no_id = lambda c: F.when(F.col(c) != int(_LAST), F.col(c))
+    no_id = lambda c: F.when(F.col(c) != _LAST, F.col(c))
     return (_scores(_in_blocks(queries, QUERY_BLOCK), buckets, k)
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(no_id("query_id").alias("query_id"), "rank", no_id("vec_id").alias("vec_id"),

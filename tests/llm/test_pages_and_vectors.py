@@ -43,6 +43,13 @@ def test_top_products_match_brute_force(spark):
     assert inner_products.top_products(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_huge_components_give_the_greatest_scores(spark):
+    table = spark.createDataFrame([(0, [1e30, 1.0]), (1, [1e30, 0.0]), (2, [-1e30, 0.0]), (3, [0.0, 2.0])],
+                                  "vec_id long, embedding array<double>")
+    got = inner_products.top_products(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 2 ** 63 - 1), (3, 256 * 512), (2, -2 ** 63)]
+
+
 def test_narrow_ranges_never_lose_a_winner():
     random = np.random.default_rng(5)
     bucket = random.normal(size=(2000, 3))
