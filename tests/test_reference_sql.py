@@ -40,6 +40,7 @@ def _landing_and_screen_cases():
         history,
         load_overlap,
         quality,
+        range_layout,
         refresh,
         screen_pages,
         serving,
@@ -94,6 +95,7 @@ def _landing_and_screen_cases():
         ("load_overlap_estimate", load_overlap.load_overlap_estimate,
          load_overlap.LOAD_OVERLAP_ESTIMATE_SQL),
         ("game_scores", bucketed.game_scores, bucketed.GAME_SCORES_SQL),
+        ("games_in_range", range_layout.games_in_range, range_layout.GAMES_IN_RANGE_SQL),
         ("numbered_screen_pages", screen_pages.numbered_screen_pages,
          screen_pages.NUMBERED_SCREEN_PAGES_SQL),
         ("stream_live_scores", live_scores.stream_live_scores, live_scores.STREAM_LIVE_SCORES_SQL),

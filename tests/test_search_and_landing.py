@@ -6,11 +6,12 @@ import json
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from compare import plan_text, rows_of
-from ludex.plans import load_overlap, refresh, screen_pages, serving, text_search, widening
+from ludex.plans import load_overlap, range_layout, refresh, screen_pages, serving, text_search, widening
 from ludex.plans.tables import TableStore
 from ludex.session import run_folder
 from ludex.sources import Catalog
@@ -161,3 +162,20 @@ def test_live_scores_follow_the_newest_load_through_restarts(spark):
     old = {1: {visits: 5.0}, None: {"site_playing_score": 3.0}}
     assert seen == [{**old, 2: {wished: 1.0}}, {**old, 2: {wished: 7.0}}, {2: {visits: 2.0}},
                     {2: {visits: 2.0, "store_24h_peak_players_score": 6.0}, 4: {}}, {}]
+
+
+@pytest.mark.parametrize("column", ["a", "b", "c"])
+def test_a_range_on_any_column_skips_most_files(spark, tmp_path, column):
+    rows = spark.range(40_000).select(*[F.rand(seed).alias(c) for seed, c in enumerate("abc")])
+    range_layout.laid_out(rows, "abc", files=64).write.parquet(str(tmp_path / "rows"))
+    files = [pq.read_table(path, columns=[column])[column].to_numpy()
+             for path in (tmp_path / "rows").glob("*.parquet")]
+    read = [sum(values.min() <= low + 0.02 and values.max() >= low for values in files)
+            for low in (0.07, 0.3, 0.44, 0.62, 0.9)]
+    assert len(files) == 64 and sum(read) / len(read) < 32
+
+
+def test_layout_keeps_rows_with_nulls_and_repeats(spark):
+    rows = spark.createDataFrame([(None, 1), (2.0, None), (2.0, None), (None, None)], "a double, b int")
+    assert rows_of(range_layout.laid_out(rows, ["a", "b"]).toPandas()) == rows_of(rows.toPandas())
+    assert range_layout.laid_out(rows.limit(0), ["a", "b"]).count() == 0
