@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 
 from ludex.llm.batches import small_batches
 from ludex.llm.hashing import shingle_hashes, word_hashes
+from ludex.llm.storage import stored
 
 #: Everything but ASCII letters, digits and non-ASCII bytes separates words.
 NO_WORD = np.ones(256, bool)
 NO_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
-#: Benchmark text that one pass compares with all documents.
-PASS_BYTES = 16_000_000
+#: Size of the bitmap of seeds (8 MB).
+FILTER_BITS = 1 << 26
 
 
-def tiles(item: np.ndarray, text: np.ndarray, at_item: np.ndarray, at_text: np.ndarray,
+def tiles(item_words: int, text_words: int, at_item: np.ndarray, at_text: np.ndarray,
           seed_words: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches (item start, text start, words), longest first.
 
@@ -40,7 +41,7 @@ def tiles(item: np.ndarray, text: np.ndarray, at_item: np.ndarray, at_text: np.n
     lengths = np.diff(np.append(new, len(at_item))) + seed_words - 1
     heap = [(-int(n), int(i), int(t)) for n, i, t in zip(lengths, at_item[new], at_text[new])]
     heapq.heapify(heap)
-    used_item, used_text, out = np.zeros(len(item), bool), np.zeros(len(text), bool), []
+    used_item, used_text, out = np.zeros(item_words, bool), np.zeros(text_words, bool), []
     while heap:
         n, i, t = heapq.heappop(heap)
         free = ~(used_item[i:i - n] | used_text[t:t - n])
@@ -55,41 +56,78 @@ def tiles(item: np.ndarray, text: np.ndarray, at_item: np.ndarray, at_text: np.n
     return out
 
 
-def _matches(items: list[tuple[int, bytes]], seed_words: int, coverage: float):
+def _runs(text: str | None, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, int]:
+    """Hashes and places of all word runs of the given sizes, and the number of words."""
+    words = word_hashes((text or "").encode(), NO_WORD)
+    runs = [shingle_hashes(words, size) for size in sizes if size <= len(words)]
+    if not runs:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), len(words)
+    return np.concatenate(runs), np.concatenate([np.arange(len(r)) for r in runs]), len(words)
+
+
+def _seeds(seed_words: int):
+    """The seeds of each item; an item shorter than a seed is one seed."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for item, item_id, text in zip(*(batch.column(c) for c in ("item", "item_id", "text"))):
+                words = word_hashes(text.as_py().encode(), NO_WORD)
+                seeds, n = shingle_hashes(words, seed_words), len(words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([item.as_py()] * len(seeds), pa.int64()),
+                     pa.array([item_id.as_py()] * len(seeds), pa.int64()),
+                     pa.array([n] * len(seeds), pa.int64()), pa.array(seeds.view(np.int64)),
+                     pa.array(np.arange(len(seeds)))],
+                    ["item", "item_id", "item_words", "seed", "at_item"])
+    return of
+
+
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits that has a bit for every seed.
+
+    It takes the same space whatever the number of seeds.
+    """
+    slot = F.col("seed").bitwiseAND(FILTER_BITS - 1)
+    words = seeds.groupBy(F.shiftright(slot, 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(seed & 31 as int))")).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 32, np.uint32)
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return out
+
+
+def _candidates(known: np.ndarray, sizes: list[int]):
+    """The runs of each text that may be seeds."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            for row, doc_id, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
+                runs, places, n = _runs(text.as_py(), sizes)
+                slot = runs & np.uint64(FILTER_BITS - 1)
+                hit = np.flatnonzero(known[(slot >> np.uint64(5)).astype(np.int64)]
+                                     >> (slot & np.uint64(31)).astype(np.uint32) & np.uint32(1))
+                if len(hit):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row.as_py()] * len(hit), pa.int64()),
+                         pa.array([doc_id.as_py()] * len(hit), pa.int64()),
+                         pa.array([n] * len(hit), pa.int64()), pa.array(runs[hit].view(np.int64)),
+                         pa.array(places[hit])], ["row", "doc_id", "text_words", "seed", "at_text"])
+    return of
+
+
+def _tiled(seed_words: int, coverage: float):
+    """The tiles of each pair of a text and an item, from their shared seeds."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = [word_hashes(text, NO_WORD) for _, text in items]
-        seeds = [shingle_hashes(w, seed_words) for w in words]
-        sizes = sorted({min(seed_words, len(w)) for w in words})
-        owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
-        place = np.concatenate([np.arange(len(s)) for s in seeds])
-        known = np.concatenate(seeds)
-        order = np.argsort(known, kind="stable")
-        known, owner, place = known[order], owner[order], place[order]
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = word_hashes((text.as_py() or "").encode(), NO_WORD)
-                runs = [shingle_hashes(own, size) for size in sizes if size <= len(own)]
-                if not runs:
-                    continue
-                mine, starts = np.concatenate(runs), np.concatenate([np.arange(len(r)) for r in runs])
-                low = np.searchsorted(known, mine)
-                hits = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == mine)
-                if not len(hits):
-                    continue
-                low, counts = low[hits], np.searchsorted(known, mine[hits], "right") - low[hits]
-                which = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-                at_text = np.repeat(starts[hits], counts)
-                for item in np.unique(owner[which]):
-                    mask = owner[which] == item
-                    size = min(seed_words, len(words[item]))
-                    found = tiles(words[item], own, place[which[mask]], at_text[mask], size)
-                    share = sum(n for _, _, n in found) / len(words[item])
-                    if share >= coverage:
-                        rows.append({"doc_id": doc_id, "item_id": items[item][0],
-                                     "coverage": share, "tiles": [
-                                         {"item_word": i, "text_word": t, "words": n}
-                                         for i, t, n in found]})
+            for pair in range(len(batch)):
+                doc_id, item_id, item_words, text_words = (
+                    batch.column(c)[pair].as_py()
+                    for c in ("doc_id", "item_id", "item_words", "text_words"))
+                hits = batch.column("hits")[pair].values
+                found = tiles(item_words, text_words, hits.field("at_item").to_numpy(),
+                              hits.field("at_text").to_numpy(), min(seed_words, item_words))
+                share = sum(n for _, _, n in found) / item_words
+                if share >= coverage:
+                    rows.append({"doc_id": doc_id, "item_id": item_id, "coverage": share, "tiles": [
+                        {"item_word": i, "text_word": t, "words": n} for i, t, n in found]})
             tile = pa.struct([("item_word", pa.int64()), ("text_word", pa.int64()),
                               ("words", pa.int64())])
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
@@ -108,24 +146,30 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, seed_words: in
     shorter than a seed must occur in one piece, anywhere in the text.  Null or
     empty texts match nothing; repeated rows give repeated pairs.
 
-    The benchmark is compared in passes of at most ``PASS_BYTES`` of its text
-    (or one item), so each task holds a bounded part of it.
+    Seeds are joined by hash, so neither side has to fit into a task.  A bitmap
+    of fixed size keeps most runs that are no seeds out of the join.
     """
     items = benchmark.where("length(text) > 0").select(
+        F.monotonically_increasing_id().alias("item"),
         F.col("item_id").cast("long").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = -(-2 * size // PASS_BYTES)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(passes, 1)))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = ("doc_id long, item_id long, coverage double, "
-              "tiles array<struct<item_word: long, text_word: long, words: long>>")
-    found = documents.sparkSession.createDataFrame([], schema)
-    for k in range(passes):
-        some = [(r["item_id"], r["text"].encode()) for r in items.where(part == k).collect()]
-        some = [r for r in some if len(word_hashes(r[1], NO_WORD))]
-        if some:
-            found = found.unionByName(texts.mapInArrow(_matches(some, seed_words, coverage), schema))
-    return found
+    seeds = stored(items.mapInArrow(
+        _seeds(seed_words),
+        "item long, item_id long, item_words long, seed long, at_item long"), "benchmark_seeds")
+    sizes = sorted(r[0] for r in seeds.select(
+        F.least("item_words", F.lit(seed_words))).distinct().collect())
+    texts = documents.select(F.monotonically_increasing_id().alias("row"),
+                             F.col("doc_id").cast("long").alias("doc_id"), "text")
+    runs = stored(texts.mapInArrow(
+        _candidates(_seed_filter(seeds), sizes),
+        "row long, doc_id long, text_words long, seed long, at_text long"), "seed_runs")
+    pairs = runs.join(seeds, "seed").groupBy("row", "item").agg(
+        *(F.first(c).alias(c) for c in ("doc_id", "item_id", "item_words", "text_words")),
+        F.collect_list(F.struct("at_item", "at_text")).alias("hits"))
+    # Each shared seed covers at most its own words, so pairs with too few can go untiled.
+    enough = F.size(F.array_distinct("hits.at_item")) * seed_words >= F.col("item_words") * coverage
+    return pairs.where(enough).mapInArrow(
+        _tiled(seed_words, coverage), "doc_id long, item_id long, coverage double, "
+        "tiles array<struct<item_word: long, text_word: long, words: long>>")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ Three patterns find assignments, access keys and hexadecimal keys.  Beyond
 them, every long run of key characters is a candidate.  A window slides along
 it while the counts of its characters are kept up to date, and the highest
 Shannon entropy of any window decides, with a limit for each character class.
-Plain words and paths are no secrets, and a placeholder only clears what stands
-near it, so a long key is found whatever it happens to contain.  Everything is
-built from SQL functions.
+Names made of words (paths, titles, packages, identifiers) and UUIDs are no
+secrets, and neither is a run without any digit.  A placeholder only clears what
+stands near it, so a long key is found whatever it happens to contain.
+Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ LEAST_ASSIGNED = 12
 WINDOW = 20
 #: Bits for each character that a window must reach, by the candidate's characters.
 HEX_BITS, MIXED_BITS = 3.0, 3.6
-#: Placeholders with what belongs to them, and repeats; the pieces between are judged.
-CLEARED = (r".{0,40}(?i:example|sample|dummy|placeholder|changeme|your|xxxx|12345678).{0,40}|"
+#: UUIDs, placeholders with what belongs to them, and repeats; the pieces between are judged.
+CLEARED = (r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Fa-f])|"
+           r".{0,40}(?i:example|sample|dummy|placeholder|changeme|your|xxxx|12345678).{0,40}|"
            r"(.)\1{5,}")
-#: Parts of a path: a word, also in camel case, or a number, or a word with a number.
-WORD = r"^(?:[A-Z]+|[A-Z]?[a-z]+(?:[A-Z][a-z]+){0,9})?[0-9]{0,4}$"
+#: Parts of a name: a number, or words in lower, upper or camel case that numbers may follow.
+WORD = (r"^(?:[0-9]{1,8}|(?:[a-z]++[0-9]{0,4}+)?(?:[A-Z]++[a-z]{2,}+[0-9]{0,4}+){0,9}"
+        r"(?:[A-Z]++[0-9]{0,4}+)?)$")
 _SPANS = "array<struct<start: int, rank: int, kind: string, stop: int, found: string>>"
 
 
@@ -78,15 +81,14 @@ def highest_entropy(candidate: str) -> str:
         a -> log2({WINDOW}) - a.least / {WINDOW})"""
 
 
-def is_path(candidate: str) -> str:
-    """SQL for whether ``candidate`` has slashes and consists mostly of words.
+def is_name(candidate: str) -> str:
+    """SQL for whether ``candidate`` consists mostly of words, however they are joined.
 
     What is left without the words must be too short for a window.
     """
     rest = f"""length(array_join(filter(split({candidate}, '[^A-Za-z0-9]+'),
                                      w -> not w rlike r'{WORD}'), ''))"""
-    return f"""(contains({candidate}, '/') and {rest} < {WINDOW}
-                and 2 * {rest} < length({candidate}))"""
+    return f"({rest} < {WINDOW} and 3 * {rest} < length({candidate}))"
 
 
 def _with_spans(texts: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def _with_spans(texts: DataFrame) -> DataFrame:
     limit = f"if(s.found rlike '^([0-9a-f]+|[0-9A-F]+)$', {HEX_BITS}, {MIXED_BITS})"
     return known.select(*texts.columns, F.expr(f"""array_sort(concat(_known, filter(_entropy, s ->
         not exists(_known, k -> k.start < s.stop and s.start < k.stop)
-        and not {is_path('s.found')}
+        and not {is_name('s.found')}
         and exists(split(s.found, r'{CLEARED}'), piece -> length(piece) >= {WINDOW}
             and piece rlike '[0-9]' and piece rlike '[A-Za-z]'
             and {highest_entropy('piece')} >= {limit}))))""").alias("spans"))

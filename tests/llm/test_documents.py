@@ -6,6 +6,7 @@ import base64
 import collections
 import os
 import random
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +191,47 @@ def test_short_benchmark_items_are_found_inside_texts(spark):
         (1, 1, 1.0, [(0, 1, 3)]), (2, 1, 1.0, [(0, 0, 3)])]
 
 
+def test_benchmark_matches_agree_with_a_plain_tiling(spark):
+    """Spliced texts and items, each tiled by trying all places; also repeated rows."""
+    pick = random.Random(4)
+    sources = [_prose(40 + k, 40).split() for k in range(3)]
+
+    def spliced(pieces):
+        cuts = [(pick.choice(sources), pick.randrange(30), pick.randint(3, 14)) for _ in range(pieces)]
+        return [w for source, at, size in cuts for w in source[at:at + size]]
+
+    def covered(item, text):
+        used_item, used_text, total = set(), set(), 0
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(item)):
+                for t in range(len(text)):
+                    n = 0
+                    while (i + n < len(item) and t + n < len(text) and item[i + n] == text[t + n]
+                           and i + n not in used_item and t + n not in used_text):
+                        n += 1
+                    best = max(best, (n, -i, -t))
+            n, i, t = best
+            if n < 5:
+                return total / len(item)
+            used_item.update(range(-i, n - i))
+            used_text.update(range(-t, n - t))
+            total += n
+
+    items = [(i, spliced(3)) for i in range(8)]
+    texts = [(i, spliced(5)) for i in range(25)]
+    texts.append(texts[0])
+    frame = lambda rows, name: spark.createDataFrame(
+        [(i, " ".join(words)) for i, words in rows], f"{name} long, text string").repartition(3)
+    got = collections.Counter((r.doc_id, r.item_id, round(r.coverage, 9)) for r in
+                              decontamination.benchmark_matches(
+                                  frame(texts, "doc_id"), frame(items, "item_id")).collect())
+    expected = collections.Counter(
+        (d, i, round(share, 9)) for d, text in texts for i, item in items
+        if (share := covered(item, text)) >= 0.5)
+    assert got == expected and expected
+
+
 def test_secrets_and_their_masks(spark, none):
     # Credentials made up for this test.
     rows = [(1, "é password = 'abcdefghijkl' end", "a"), (2, "AKIAABCDEFGHIJKLMN and token: short", "b"),
@@ -222,6 +264,26 @@ def test_long_keys_are_secrets_whatever_they_contain(spark):
     assert [got[len(keys) + i] for i in range(len(plain))] == [f"see {t} here" for t in plain]
 
 
+def test_names_and_identifiers_are_no_secrets(spark):
+    # Titles, package names, identifiers and keys made up for this test.
+    pick = random.Random(8)
+    words = ("covid vaccination programme world cup final argentina france ubuntu desktop server "
+             "release notes backup database report summer winter collection guide python module").split()
+    names = []
+    for i in range(400):
+        some, number = pick.choices(words, k=4), str(pick.choice([7, 19, 64, 2022, 20240115]))
+        some.insert(pick.randint(1, 4), number)
+        names.append(["-".join(some), "_".join(some), "/".join(some),
+                      "".join(w.title() for w in some if w != number) + number[:4]][i % 4])
+    names += [str(uuid.UUID(int=pick.getrandbits(128))) for _ in range(100)]
+    keys = [base64.urlsafe_b64encode(pick.randbytes(24)).decode() for _ in range(300)]
+    texts = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(names + keys)],
+                                  "doc_id long, text string")
+    found = {r.doc_id for r in secrets_scan.find_secrets(texts).where("size(spans) > 0").collect()}
+    assert len([i for i in found if i < len(names)]) < 0.02 * len(names)
+    assert len([i for i in found if i >= len(names)]) >= 0.95 * len(keys)
+
+
 def test_license_phrases_and_changed_notices(spark, none):
     notice = licenses.TEMPLATES["mit"].replace("copy, modify", "copy, tweak and modify")
     texts = spark.createDataFrame([(1, "Under the MIT-License, or Apache license."), (1, None),
