@@ -4,7 +4,10 @@ Only texts labelled good are trusted; all other texts are unlabelled and hold
 an unknown mix.  A logistic model minimises the non-negative unbiased risk: the
 loss on good texts plus the loss of calling unlabelled texts bad, less the part
 of that loss that good texts among them cause, which may not fall below zero.
-The share of good texts (the class prior) is estimated from the labels.
+The share of good texts (the class prior) is estimated without any bad label: first
+models rank texts they were not fitted on, and the prior is the smallest ratio
+of unlabelled to good texts, by share, among the best ranked.  Where hardly any
+bad text is left, that ratio is the share of good texts.
 
 The model is fitted on the driver from a sample of bounded size; scores are
 computed where the texts are.
@@ -76,6 +79,36 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600
     return weights, scale
 
 
+def class_prior(good: np.ndarray, unlabelled: np.ndarray, confidence: float = 0.1) -> float:
+    """The share of good texts among the unlabelled ones, rather too low than too high.
+
+    Half of the rows fit a model and the other half is ranked by it, then the other
+    way round.  A margin for chance keeps a few texts at the very top from deciding.
+    The models themselves need a prior, so three guesses are tried and the middle
+    result counts.  Two standard errors are taken off: a prior
+    above the true share would make the model call bad texts good.  With fewer than
+    two good or unlabelled texts the share is taken as one half.
+    """
+    if min(len(good), len(unlabelled)) < 2:
+        return 0.5
+    random = np.random.default_rng(0)
+    good, unlabelled = random.permutation(good), random.permutation(unlabelled)
+    shares = []
+    for guess in (0.3, 0.6, 0.9):
+        halves = []
+        for half in (0, 1):
+            weights, scale = fit(good[half::2], unlabelled[half::2], guess, steps=200)
+            best, rest = (np.sort(x[1 - half::2] / scale @ weights[:-1]) for x in (good, unlabelled))
+            of_good, of_rest = (1 - np.searchsorted(x, best) / len(x) for x in (best, rest))
+            margin = sum(np.sqrt(np.log(4 / confidence) / (2 * len(x))) for x in (best, rest))
+            place = np.argmin((of_rest + margin) / of_good)
+            halves.append(of_rest[place] / of_good[place])
+        shares.append(min(np.mean(halves), 1.0))
+    share = np.median(shares)
+    error = np.sqrt(share * (1 - share) / len(unlabelled))
+    return float(np.clip(share - 2 * error, 0.01, 0.99))
+
+
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows = [features(text.as_py()) for text in batch.column("text")]
@@ -93,23 +126,22 @@ def held_out() -> F.Column:
 
 
 def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS):
-    """Fit the model on labels that are not held out; ``None`` without good texts.
+    """Fit the model on good labels that are not held out; ``None`` without such texts.
 
-    The class prior is the share of good ones among those labels.
+    At most ``sample_rows`` good and about as many unlabelled texts are used.
     """
-    known = (labels.where("doc_id is not null and quality is not null").where(~held_out())
-             .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    prior = known.agg(F.avg("quality")).first()[0]
-    if not prior:
-        return None
+    known = (labels.where("doc_id is not null and quality = 1").where(~held_out())
+             .select("doc_id").distinct())
     order = F.xxhash64("doc_id")
-    picked = known.where("quality = 1").orderBy(order).limit(sample_rows).select("doc_id")
+    picked = known.orderBy(order).limit(sample_rows)
     texts = documents.select("doc_id", "text")
     good = _sample(texts.join(F.broadcast(picked), "doc_id"))
+    if not len(good):
+        return None
     share = min(1.0, sample_rows / max(documents.count(), 1))
     unlabelled = _sample(texts.where(
         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000))
-    return fit(good, unlabelled, prior) if len(good) and len(unlabelled) else None
+    return fit(good, unlabelled, class_prior(good, unlabelled)) if len(unlabelled) else None
 
 
 def score(documents: DataFrame, model, column: str = "score") -> DataFrame:

@@ -6,6 +6,7 @@ import base64
 import collections
 import os
 import random
+import re
 import uuid
 
 import numpy as np
@@ -296,6 +297,36 @@ def test_license_phrases_and_changed_notices(spark, none):
     assert licenses.find_licenses(none).count() == 0
 
 
+def test_notices_match_a_plain_word_comparison(spark):
+    """Whole, cut and changed notices, beside a text that only shares some phrases."""
+    words = {label: re.findall("[A-Za-z0-9]+", text.lower()) for label, text in licenses.TEMPLATES.items()}
+    prose, rows, expected = _prose(6, 30).split(), [], {}
+    for i, (label, notice) in enumerate(words.items()):
+        for k, copy in enumerate((notice, notice[:20], notice[30:70] + ["changed"] + notice[70:],
+                                  notice[:10])):
+            rows.append((10 * i + k, " ".join(prose + copy + prose)))
+            if len(copy) > 10:
+                repeated = len(copy) - ("changed" in copy)
+                expected[10 * i + k] = [(label, 30, 29 + len(copy), round(repeated / len(notice), 9))]
+    rows.append((90, "Use of the software is permitted provided that the above copyright notice stays."))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: [(n.label, n.first_word, n.last_word, round(n.share, 9)) for n in r.notices]
+           for r in found.collect() if r.notices}
+    assert got == expected
+    own = spark.createDataFrame([("house", " ".join(prose))], "label string, text string")
+    found = licenses.find_licenses(spark.createDataFrame(rows[:1], "doc_id long, text string"), own)
+    assert [(n.label, n.share) for n in found.first().notices] == [("house", 1.0)] * 2
+
+
+def test_the_share_of_good_texts_is_found_without_bad_ones():
+    random = np.random.default_rng(2)
+    good = lambda n: random.normal(2, 1, (n, 5))
+    for share in (0.2, 0.5, 0.8):
+        mixed = np.concatenate([good(int(4000 * share)), random.normal(-1, 1, (int(4000 * (1 - share)), 5))])
+        assert abs(quality.class_prior(good(3000), random.permutation(mixed)) - share) < 0.08
+    assert quality.class_prior(good(1), good(5)) == 0.5
+
+
 def test_quality_is_learnt_from_good_and_unlabelled_texts(spark, none):
     rows = [(i, _prose(i, 60) if i % 4 else "$$$ ### " * 60) for i in range(400)]
     texts = spark.createDataFrame(rows + [(None, None), (401, "")], "doc_id long, text string")

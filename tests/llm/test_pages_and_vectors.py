@@ -10,19 +10,38 @@ from ludex.llm import components, host_reputation, inner_products
 
 def test_rules_decide_and_hosts_follow_their_record(spark):
     rules = [("allow", "good.net", "/a"), ("block", "bad.net", "/a"), ("allow", "bad.net", "/a/ok")]
-    urls = ([f"http://w.good.net/a{i}" for i in range(60)] + ["http://W.good.net/b?x=/a"]
-            + [f"http://bad.net/a{i}" for i in range(60)]
-            + ["http://bad.net/b", "http://bad.net/a/ok#x", "http://xbad.net/a", None, "no host"])
+    urls = ["http://W.good.net/b?x=/a", "http://bad.net/b", "http://bad.net/a/ok#x", "http://bad.net/a",
+            "http://xbad.net/a", "http://new.bad.net/b", None, "no host"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = {r.page_id: r for r in host_reputation.judge_urls(pages, rules).collect()}
-    assert len(got) == len(urls)
-    assert (got[60].host, got[60].path, got[60].rule, got[60].verdict) == (
-        "w.good.net", "/b", None, "allow")
-    assert (got[121].rule, got[121].verdict) == (None, "block")
-    assert (got[122].rule, got[122].verdict) == ("bad.net/a/ok", "allow")
-    assert got[123].rule is None
-    assert (got[124].host, got[124].path, got[125].host) == ("", "", "")
-    assert host_reputation.judge_urls(pages.limit(0), rules).count() == 0
+    outcomes = spark.createDataFrame([("w.good.net", 1)] * 60 + [("bad.net", 0)] * 60
+                                     + [("old.bad.net", 0)] * 60 + [("other.net", None)],
+                                     "host string, good int")
+    got = [(r.host, r.path, r.rule, r.verdict) for r in host_reputation.judge_urls(
+        pages, outcomes, rules).orderBy("page_id").collect()]
+    assert got == [("w.good.net", "/b", None, "allow"), ("bad.net", "/b", None, "block"),
+                   ("bad.net", "/a/ok", "bad.net/a/ok", "allow"), ("bad.net", "/a", "bad.net/a", "block"),
+                   ("xbad.net", "/a", None, "allow"), ("new.bad.net", "/b", None, "block"),
+                   ("", "", None, "allow"), ("", "", None, "allow")]
+    assert host_reputation.judge_urls(pages.limit(0), outcomes.limit(0), rules).count() == 0
+
+
+def test_sites_below_a_shared_suffix_are_judged_apart(spark):
+    outcomes = spark.createDataFrame(
+        [(f"w{i % 3}.{name}.co.uk", int(name == "good")) for name in ("good", "bad", "worse")
+         for i in range(60)] + [("new.good.co.uk", None), ("new.bad.co.uk", None)],
+        "host string, good int")
+    share = {r.host: r.share for r in host_reputation.host_reputations(outcomes).collect()}
+    assert share["new.good.co.uk"] > 0.8 and share["new.bad.co.uk"] < 0.2
+
+
+def test_outcomes_follow_the_text_of_pages(spark):
+    prose = "<p>some words of a page</p>" * 20
+    pages = spark.createDataFrame(
+        [("http://a.b/", prose), ("http://a.b/1", "<script>" + prose + "</script><p>few</p>"),
+         ("http://c.d", prose.replace("words", "###%%%")), ("http://c.d", None), (None, "")],
+        "url string, html string")
+    got = [tuple(r) for r in host_reputation.page_outcomes(pages).collect()]
+    assert got == [("a.b", 1), ("a.b", 0), ("c.d", 0), ("c.d", None), ("", 0)]
 
 
 def test_top_products_match_brute_force(spark):
