@@ -4,8 +4,9 @@ A :class:`TableStore` keeps tables as Parquet folders under one location in
 the shared folder and registers them in the session catalog.  Every rebuild
 writes a fresh version folder first and only then points the catalog table at
 it, so a failed write raises and leaves the previous version readable (a
-plain overwrite of the same path would leave it empty).  Descriptions are
-re-attached on every rebuild, because replacing a table drops them.
+plain overwrite of the same path would leave it empty).  The table itself stays
+in the catalog, so readers meet the old or the new version and never a missing
+table; only a table whose columns change their types or places is made anew.
 """
 
 from __future__ import annotations
@@ -86,8 +87,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(version)
-        self._register(name, version, df.schema, description, column_descriptions,
-                       partition_by, fmt, source_loads or {})
+        if partition_by or not self._repoint(name, version, df.schema, description,
+                                             column_descriptions, fmt, source_loads or {}):
+            self._register(name, version, df.schema, description, column_descriptions,
+                           partition_by, fmt, source_loads or {})
         return self.read(name)
 
     def replace_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
@@ -119,6 +122,51 @@ class TableStore:
             self.overwrite(name, build(), description, source_loads=loads)
         return self.read(name)
 
+    def _repoint(self, name, version, schema: StructType, description, column_descriptions,
+                 fmt, source_loads) -> bool:
+        """Point an existing table at ``version``; false if it has to be made anew.
+
+        New columns may only follow the existing ones.  The loads are recorded
+        last: if this is cut short, the table counts as outdated, not as current.
+        """
+        if not self.exists(name):
+            return False
+        qualified = self.qualified(name)
+        rows = [(r["col_name"], r["data_type"]) for r in
+                self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()]
+        names = [name for name, _ in rows]
+        about = dict(rows[names.index("# Detailed Table Information"):])
+        old = self.read(name).schema.fields
+        same = [(f.name, f.dataType.simpleString()) for f in old] == [
+            (f.name, f.dataType.simpleString()) for f in schema.fields[:len(old)]]
+        if "# Partition Information" in names or about.get("Provider") != fmt or not same:
+            return False
+        for field in schema.fields[len(old):]:
+            column = field.name.replace("`", "``")
+            self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS "
+                           f"(`{column}` {field.dataType.simpleString()})")
+        outdated = self.source_loads(name)
+        if outdated:
+            self.spark.sql(f"ALTER TABLE {qualified} UNSET TBLPROPERTIES IF EXISTS (" + ", ".join(
+                _quote(SOURCE_LOAD + t) for t in outdated) + ")")
+        self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quote(version)}")
+        self.spark.catalog.refreshTable(qualified)
+        if (description or None) != (about.get("Comment") or None):
+            self.spark.sql(f"COMMENT ON TABLE {qualified} IS "
+                           + (_quote(description) if description else "NULL"))
+        comments = {f.name: f.metadata.get("comment", "") for f in old}
+        for field in schema.fields:
+            comment = column_descriptions.get(field.name, field.metadata.get("comment", ""))
+            if comment != comments.get(field.name, ""):
+                column = field.name.replace("`", "``")
+                self.spark.sql(f"ALTER TABLE {qualified} ALTER COLUMN `{column}` "
+                               f"COMMENT {_quote(comment)}")
+        if source_loads:
+            self.spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES (" + ", ".join(
+                f"{_quote(SOURCE_LOAD + t)} = {_quote(load)}" for t, load in source_loads.items())
+                + ")")
+        return True
+
     def _register(self, name, version, schema: StructType, description,
                   column_descriptions, partition_by, fmt, source_loads) -> None:
         qualified = self.qualified(name)
@@ -167,10 +215,10 @@ class TableStore:
         out: dict[str, str | None] = {}
         for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect():
             col = row["col_name"]
-            if col == "Comment":
+            if col == "Comment" and row["data_type"]:
                 out[""] = row["data_type"]
         for field in self.spark.catalog.listColumns(self.qualified(name)):
-            out[field.name] = field.description
+            out[field.name] = field.description or None
         return out
 
 

@@ -28,6 +28,21 @@ def test_replace_accepts_new_columns_and_describes(spark, tmp_path):
         store.overwrite("t", second, column_descriptions={"missing": "no such column"})
 
 
+def test_replacing_a_table_never_drops_it(spark, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path, "d")
+    rows = lambda n: spark.createDataFrame([(n, "x")], "id BIGINT, name STRING")
+    store.overwrite("t", rows(1), "one", {"id": "the key"}, source_loads={"games": "1", "genres": "1"})
+    before = store.read("t")
+    monkeypatch.setattr(store, "_register", None)  # would drop the table first
+    got = store.overwrite("t", rows(2), source_loads={"games": "2"})
+    assert [r["id"] for r in got.collect()] == [2] and [r["id"] for r in before.collect()] == [1]
+    assert store.source_loads("t") == {"games": "2"}
+    assert store.descriptions("t") == {"id": None, "name": None}
+    monkeypatch.undo()
+    retyped = store.overwrite("t", rows(3).withColumn("id", F.col("id").cast("string")))
+    assert [tuple(r) for r in retyped.collect()] == [("3", "x")]
+
+
 def test_failed_write_keeps_previous_version(spark, tmp_path):
     store = _store(spark, tmp_path, "b")
     store.overwrite("t", spark.createDataFrame([(1,)], "id BIGINT"))
